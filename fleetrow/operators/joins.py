@@ -1,0 +1,32 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count stops early: only ``max_rows + 1`` rows are ever counted. Beyond
+    the bound the frame is returned unmarked, so the join shuffles both sides
+    and AQE's skew-join handling splits hot keys.
+    """
+    seen = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if seen <= max_rows else df
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str] | Column,
+                   how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a large fact table to a dimension, broadcasting the dimension when it is small.
+
+    Facts are skewed by tenant, so a shuffle join on the tenant would put a
+    hot tenant in one task; a broadcast join never moves the facts.
+    """
+    return fact.join(broadcast_if_small(dim, max_rows), on, how)
