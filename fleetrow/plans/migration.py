@@ -13,19 +13,21 @@ from fleetrow.runtime import new_run_dir
 from fleetrow.sources.snapshots import write_snapshot
 from fleetrow.sources.tables import declared_schema, table_path
 
-ADDED_COLUMNS = [
-    m.NewColumn("c3", "int", 0),
-    m.NewColumn("filler", "string", filler_text("x", 1000, 2000)),
-    m.NewColumn("note", "string", None),
-]
+def added_columns() -> list[m.NewColumn]:
+    """c3 (non-null, 0), filler ('x' x 1000 padded to 2000 characters) and a nullable note."""
+    return [
+        m.NewColumn("c3", "int", 0),
+        m.NewColumn("filler", "string", filler_text("x", 1000, 2000)),
+        m.NewColumn("note", "string", None),
+    ]
 
 
 def read_with_added_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read snapshot files under the extended schema; columns absent from a file get defaults."""
     base = [f"`{f.name}` {f.dataType.simpleString()}" for f in declared_schema("tenant_rows").fields]
-    extended = StructType.fromDDL(", ".join(base + [f"`{c.name}` {c.data_type}"
-                                                    for c in ADDED_COLUMNS]))
-    return m.add_columns(spark.read.schema(extended).parquet(*paths), ADDED_COLUMNS)
+    new = added_columns()
+    extended = StructType.fromDDL(", ".join(base + [f"`{c.name}` {c.data_type}" for c in new]))
+    return m.add_columns(spark.read.schema(extended).parquet(*paths), new)
 
 
 def schema_add_column(spark: SparkSession, root: str) -> DataFrame:
