@@ -93,7 +93,8 @@ def qualified_name(*parts: Column | str) -> Column:
 _REGEX_SPECIALS = set("\\^$.|?*+()[]{}")
 
 
-def _regex_literal(text: str) -> str:
+def regex_literal(text: str) -> str:
+    """``text`` with regex metacharacters escaped, for Java and RE2 patterns alike."""
     return "".join("\\" + ch if ch in _REGEX_SPECIALS else ch for ch in text)
 
 
@@ -119,6 +120,6 @@ def replace_marked_block(text: Column | str, start: str, end: str,
     and text outside them is kept as it is. Text lacking either marker is
     unchanged. Applying it twice gives the same text as applying it once.
     """
-    pattern = "(?is)" + _regex_literal(start) + ".*?" + _regex_literal(end)
+    pattern = "(?is)" + regex_literal(start) + ".*?" + regex_literal(end)
     replacement = _replacement_literal(marked_block_text(start, end, body_lines))
     return F.regexp_replace(_col(text), F.lit(pattern), F.lit(replacement))
