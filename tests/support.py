@@ -15,7 +15,12 @@ TABLES = ["shards", "tenants", "tenant_rows", "requests", "sessions", "session_l
 
 
 def data_root(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """A data folder below TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or the odd-rows copy."""
+    base = os.environ["TEST_DATA_DIR"]
+    if scale == "odd":
+        return os.path.join(os.path.dirname(base.rstrip("/")), "odd") \
+            if not os.path.isdir(os.path.join(base, "odd")) else os.path.join(base, "odd")
+    return os.path.join(base, scale)
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
