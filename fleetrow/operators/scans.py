@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 _PID = "_scan_pid"
 _LOCAL = "_scan_local"
@@ -36,36 +35,29 @@ def global_scan(df: DataFrame, order: Sequence[Column | str], *, index_col: str
     consecutive numbers in an arbitrary order among themselves. For each name
     in ``sums`` a column ``<name><sum_suffix>`` holds the sum over this row and
     every row before it. The result does not depend on how ``df`` was split.
+
+    Within a range, rows arrive sorted, and ``monotonically_increasing_id``
+    is the range index shifted left by 33 bits plus the row's position, so
+    the position is a plain expression: no Python and no second shuffle.
+    Running sums within a range use a window over the range id.
     """
     n = num_partitions or _default_partitions(df)
+    sum_cols = list(sums)
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
-              .withColumn(_PID, F.spark_partition_id()))
-    sum_cols = list(sums)
-    fields = list(ranged.schema.fields) + [StructField(_LOCAL, LongType(), False)]
-    fields += [StructField(c + "_local", LongType(), True) for c in sum_cols]
-    out_schema = StructType(fields)
-
-    def number_locally(batches):
-        import numpy as np
-        seen = 0
-        carry = {c: 0 for c in sum_cols}
-        for pdf in batches:
-            k = len(pdf)
-            pdf[_LOCAL] = np.arange(seen, seen + k, dtype="int64")
-            seen += k
-            for c in sum_cols:
-                vals = pdf[c].fillna(0).astype("int64")
-                run = vals.cumsum() + carry[c]
-                if k:
-                    carry[c] = int(run.iloc[-1])
-                pdf[c + "_local"] = run
-            yield pdf
-
-    local = ranged.mapInPandas(number_locally, out_schema)
-    per_range = local.groupBy(_PID).agg(
+              .withColumn(_PID, F.spark_partition_id())
+              .withColumn(_LOCAL, F.monotonically_increasing_id()
+                          - F.shiftleft(F.col(_PID).cast("long"), 33)))
+    local = ranged
+    if sum_cols:
+        within = (Window.partitionBy(_PID).orderBy(_LOCAL)
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        local = ranged.select("*", *[F.sum(F.coalesce(F.col(c).cast("long"), F.lit(0)))
+                                     .over(within).alias(c + "_local") for c in sum_cols])
+    per_range = ranged.groupBy(_PID).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias("_t_" + c) for c in sum_cols])
+        *[F.sum(F.coalesce(F.col(c).cast("long"), F.lit(0))).alias("_t_" + c)
+          for c in sum_cols])
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: the window and the broadcast are bounded by the
     # number of partitions, not by the data.

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrow.functions.columns import any_flag, first_non_null_flag, utc_day
+from fleetrow.operators.joins import broadcast_if_small
 
 SESSION_KEY = ["shard_id", "session_id"]
 SESSION_COLUMNS = ["shard_id", "session_id", "tenant_id", "read_all", "login_name",
@@ -273,8 +274,10 @@ def batch_verdicts(edits: DataFrame, violation, extra_hidden=None) -> DataFrame:
     else:
         flagged = flagged.withColumn("_hidden", F.lit(False))
     live = flagged.where(~F.col("_hidden"))
+    # One row per session after a partial aggregate; broadcast back when small, so a
+    # session holding most of the edits is never gathered into one task.
     bad = live.groupBy(*SESSION_KEY).agg(F.max(F.col("_violates").cast("int")).alias("_bad"))
-    out = flagged.join(bad, SESSION_KEY, "left")
+    out = flagged.join(broadcast_if_small(bad), SESSION_KEY, "left")
     verdict = (F.when(F.col("_hidden"), F.lit("hidden"))
                .when(F.col("_violates"), F.lit("violation"))
                .when(F.col("_bad") == 1, F.lit("blocked")))

@@ -202,8 +202,10 @@ def guarded_insert(spark: SparkSession, root: str) -> DataFrame:
     rows = load(spark, root, "tenant_rows")
     edits = load(spark, root, "row_edits")
     sessions = load(spark, root, "sessions")
-    checked = sec.check_inserts(edits, sessions)
     run = new_run_dir(spark, "guarded_insert")
+    # Verdicts are stored once; every write below and the returned report read them.
+    sec.check_inserts(edits, sessions).write.parquet(f"{run}/verdicts")
+    checked = spark.read.parquet(f"{run}/verdicts")
     checked.where(F.col("verdict") == "violation").select(
         "edit_id", "shard_id", "session_id", "number", "tenant_id", "_s_tenant", "verdict") \
         .write.parquet(f"{run}/violations")
@@ -251,8 +253,10 @@ def guarded_update(spark: SparkSession, root: str) -> DataFrame:
     rows = load(spark, root, "tenant_rows")
     edits = load(spark, root, "row_edits")
     sessions = load(spark, root, "sessions")
-    checked = sec.check_updates(edits, sessions, rows)
     run = new_run_dir(spark, "guarded_update")
+    # Verdicts are stored once; every write below and the returned report read them.
+    sec.check_updates(edits, sessions, rows).write.parquet(f"{run}/verdicts")
+    checked = spark.read.parquet(f"{run}/verdicts")
     checked.where(F.col("verdict") == "violation").select(
         "edit_id", "shard_id", "session_id", "number", "tenant_id", "verdict") \
         .write.parquet(f"{run}/violations")

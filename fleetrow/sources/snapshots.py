@@ -10,6 +10,7 @@ folder whose name starts with ``_`` so table readers skip it.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,32 +49,67 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few bytes of metadata straight through the file system (no Spark job).
+
+    The text goes to a temporary name first and is renamed into place, so a
+    reader sees either the old file or the whole new one.
+    """
+    hpath, fs = _fs(spark, path)
+    tmp, _ = _fs(spark, f"{path}.tmp-{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
+    fs.rename(tmp, hpath)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
+
+
 def write_high_water(spark: SparkSession, snapshot_path: str, value: int | None) -> None:
     """Keep the snapshot's high-water version beside it.
 
     ``max(version)`` of the data falls when the newest row is deleted, so the
     mark is stored rather than recomputed.
     """
-    spark.createDataFrame([(value,)], "high_water bigint").coalesce(1) \
-        .write.mode("overwrite").json(f"{snapshot_path}/{HIGH_WATER_DIR}")
+    write_small_file(spark, f"{snapshot_path}/{HIGH_WATER_DIR}/high_water.json",
+                     json.dumps({"high_water": value}) + "\n")
 
 
 def read_high_water(spark: SparkSession, snapshot_path: str) -> int | None:
-    rows = spark.read.schema("high_water bigint").json(
-        f"{snapshot_path}/{HIGH_WATER_DIR}").collect()
-    return rows[0][0] if rows else None
+    text = read_small_file(spark, f"{snapshot_path}/{HIGH_WATER_DIR}/high_water.json")
+    return None if text is None else json.loads(text)["high_water"]
 
 
 def write_parts_manifest(spark: SparkSession, snapshot_path: str, parts: Sequence[str]) -> None:
     """Record that a snapshot is the union of several Parquet folders (base + appended)."""
-    spark.createDataFrame([(json.dumps(list(parts)),)], "parts string").coalesce(1) \
-        .write.mode("overwrite").json(f"{snapshot_path}/{PARTS_DIR}")
+    write_small_file(spark, f"{snapshot_path}/{PARTS_DIR}/parts.json",
+                     json.dumps({"parts": list(parts)}) + "\n")
 
 
 def read_parts(spark: SparkSession, snapshot_path: str, schema=None) -> DataFrame:
     """Read a snapshot written with a parts manifest."""
-    parts = json.loads(spark.read.schema("parts string").json(
-        f"{snapshot_path}/{PARTS_DIR}").collect()[0][0])
+    parts = json.loads(read_small_file(spark, f"{snapshot_path}/{PARTS_DIR}/parts.json"))["parts"]
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*parts)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetrow.operators.security import refresh_sessions
 from fleetrow.operators.versioning import high_water, merge_edit_batch
-from fleetrow.sources.snapshots import (HIGH_WATER_DIR, committed, path_exists, read_high_water,
+from fleetrow.sources.snapshots import (committed, path_exists, read_high_water,
                                         write_high_water, write_snapshot)
 from fleetrow.sources.tables import declared_schema
 
@@ -73,8 +73,7 @@ def edit_merge_batch(spark: SparkSession, initial: DataFrame, folder: str):
         previous = latest_snapshot(spark, folder, before=batch_id)
         base = initial if previous is None else spark.read.schema(schema).parquet(previous)
         edits = batch.dropDuplicates()
-        marked = read_high_water(spark, previous) \
-            if previous and path_exists(spark, f"{previous}/{HIGH_WATER_DIR}") else None
+        marked = read_high_water(spark, previous) if previous else None
         hw = marked if marked is not None else high_water(base)
         token = edits.agg(F.max("read_version")).collect()[0][0]
         hw = max(hw, int(token) if token is not None else 0)
