@@ -9,24 +9,38 @@ each snapshot is read back from files, which also cuts the lineage.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrow.operators.security import refresh_sessions
 from fleetrow.operators.versioning import high_water, merge_edit_batch
-from fleetrow.sources.snapshots import (committed, path_exists, read_high_water,
-                                        write_high_water, write_snapshot)
+from fleetrow.operators.joins import broadcast_if_small
+from fleetrow.sources.snapshots import (PARTS_DIR, committed, path_exists, read_high_water,
+                                        read_small_file, write_high_water,
+                                        write_parts_manifest, write_snapshot)
 from fleetrow.sources.tables import declared_schema
 
 SNAPSHOT_PREFIX = "snapshot-"
 
 
 def snapshot_path(folder: str, batch_id: int) -> str:
+    """Folder of the snapshot made by one micro-batch."""
     return f"{folder}/{SNAPSHOT_PREFIX}{batch_id:012d}"
 
 
-def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """The newest committed snapshot folder (below batch id ``before``), if any."""
+def manifest_written(spark: SparkSession, path: str) -> bool:
+    """True when a manifest-based snapshot at ``path`` was committed."""
+    return path_exists(spark, f"{path}/{PARTS_DIR}/parts.json")
+
+
+def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None,
+                    done=committed) -> str | None:
+    """The newest committed snapshot folder (below batch id ``before``), if any.
+
+    ``done`` tells whether a snapshot folder was committed.
+    """
     if not path_exists(spark, folder):
         return None
     jvm = spark.sparkContext._jvm
@@ -37,7 +51,7 @@ def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None)
         name = status.getPath().getName()
         if name.startswith(SNAPSHOT_PREFIX):
             bid = int(name[len(SNAPSHOT_PREFIX):])
-            if (before is None or bid < before) and committed(spark, snapshot_path(folder, bid)):
+            if (before is None or bid < before) and done(spark, snapshot_path(folder, bid)):
                 ids.append(bid)
     return snapshot_path(folder, max(ids)) if ids else None
 
@@ -62,26 +76,80 @@ def session_merge_batch(spark: SparkSession, initial: DataFrame, folder: str):
     return merge
 
 
-def edit_merge_batch(spark: SparkSession, initial: DataFrame, folder: str):
-    """Per-batch writer: apply the batch's edits to the shared table as a new snapshot."""
+def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
+    """Qualified paths of the Parquet data files directly below ``folder`` or its subfolders."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listFiles(hpath, True)
+    out = []
+    while found.hasNext():
+        status = found.next()
+        name = status.getPath().getName()
+        if name.endswith(".parquet") and not name.startswith(("_", ".")):
+            out.append(status.getPath().toString())
+    return sorted(out)
+
+
+def _same_path(path: str) -> str:
+    """One spelling per local or remote path (file:/a, file:///a and /a agree)."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
+
+
+def snapshot_files(spark: SparkSession, folder: str, initial_path: str,
+                   before: int | None = None) -> list[str]:
+    """Data files of the newest committed edit snapshot (or of the initial table)."""
+    path = latest_snapshot(spark, folder, before, done=manifest_written)
+    if path is None:
+        return list_parquet_files(spark, initial_path)
+    return json.loads(read_small_file(spark, f"{path}/{PARTS_DIR}/parts.json"))["parts"]
+
+
+def read_files(spark: SparkSession, files: list[str], schema) -> DataFrame:
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*files)
+
+
+def edit_merge_batch(spark: SparkSession, initial_path: str, folder: str):
+    """Per-batch writer: apply the batch's edits, rewriting only the files they touch.
+
+    The files holding any row number named by the batch (updates, deletes
+    and inserts alike) are found with a semi join on the numbers; only their
+    rows are merged and rewritten. The new snapshot is a manifest of the
+    untouched files plus the rewritten ones, written last, so a batch is
+    committed exactly when its manifest exists and a replay skips it.
+    """
     schema = declared_schema("tenant_rows")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         target = snapshot_path(folder, batch_id)
-        if committed(spark, target):
+        if manifest_written(spark, target):
             return
-        previous = latest_snapshot(spark, folder, before=batch_id)
-        base = initial if previous is None else spark.read.schema(schema).parquet(previous)
+        previous = latest_snapshot(spark, folder, before=batch_id, done=manifest_written)
+        files = snapshot_files(spark, folder, initial_path, before=batch_id)
         edits = batch.dropDuplicates()
         marked = read_high_water(spark, previous) if previous else None
-        hw = marked if marked is not None else high_water(base)
+        hw = marked if marked is not None else high_water(read_files(spark, files, schema))
         token = edits.agg(F.max("read_version")).collect()[0][0]
         hw = max(hw, int(token) if token is not None else 0)
-        table, report = merge_edit_batch(base, edits, hw, F.current_timestamp())
+        numbers = broadcast_if_small(edits.select("number").distinct())
+        base = read_files(spark, files, schema)
+        touched = {_same_path(r[0]) for r in base.select(
+            "number", F.col("_metadata.file_path").alias("_file")).join(
+            numbers, ["number"], "left_semi").select("_file").distinct().collect()} \
+            if files else set()
+        kept = [f for f in files if _same_path(f) not in touched]
+        rewritten = [f for f in files if _same_path(f) in touched]
+        table, report = merge_edit_batch(read_files(spark, rewritten, schema), edits, hw,
+                                         F.current_timestamp())
         write_snapshot(report, f"{folder}_edit_status/batch_id={batch_id:012d}",
                        mode="overwrite")
-        write_snapshot(table.select(*schema.fieldNames()), target, mode="overwrite",
+        write_snapshot(table.select(*schema.fieldNames()), f"{target}/data", mode="overwrite",
                        cluster_by=["tenant_id", "number"])
-        newest = spark.read.parquet(target).agg(F.max("version")).collect()[0][0]
+        newest = spark.read.parquet(f"{target}/data").agg(F.max("version")).collect()[0][0]
         write_high_water(spark, target, max(hw, newest or 0))
+        write_parts_manifest(spark, target, kept + list_parquet_files(spark, f"{target}/data"))
     return merge
