@@ -1,10 +1,12 @@
 """Stream merges into snapshot tables: session rights and the shared table.
 
-Each micro-batch reads the latest committed snapshot, merges the batch into
-it with the same operator the batch job uses, and writes the result as the
-snapshot for that batch id. A replayed batch id finds its snapshot
-committed and skips it, so a restart neither loses nor repeats a batch;
-each snapshot is read back from files, which also cuts the lineage.
+Each micro-batch finds the files of the latest committed snapshot that hold
+the keys it changes, merges the batch into just those rows with the same
+operator the batch job uses, and writes them as new files. The snapshot for
+that batch id is a manifest of the untouched files plus the new ones,
+written last: a replayed batch id finds its manifest and skips, so a
+restart neither loses nor repeats a batch, and reading snapshots from files
+cuts the lineage.
 """
 
 from __future__ import annotations
@@ -56,23 +58,26 @@ def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None,
     return snapshot_path(folder, max(ids)) if ids else None
 
 
-def current(spark: SparkSession, folder: str, initial: DataFrame, schema,
-            before: int | None = None) -> DataFrame:
-    path = latest_snapshot(spark, folder, before)
-    return initial if path is None else spark.read.schema(schema).parquet(path)
+def session_merge_batch(spark: SparkSession, initial_path: str, folder: str):
+    """Per-batch writer: merge refresh events, rewriting only the files of refreshed sessions.
 
-
-def session_merge_batch(spark: SparkSession, initial: DataFrame, folder: str):
-    """Per-batch writer: merge the batch's refresh events into the session table."""
+    Like the edit merge, the new snapshot is a manifest of the untouched
+    files plus the rewritten ones, written last as the commit.
+    """
     schema = declared_schema("sessions")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         target = snapshot_path(folder, batch_id)
-        if committed(spark, target):
+        if manifest_written(spark, target):
             return
-        base = current(spark, folder, initial, schema, before=batch_id)
-        merged = refresh_sessions(base, batch).select(*schema.fieldNames())
-        write_snapshot(merged, target, mode="overwrite")
+        files = snapshot_files(spark, folder, initial_path, before=batch_id)
+        refreshed = batch.where(F.col("event_type") == F.lit("refresh"))
+        kept, rewritten = split_touched(spark, files, schema, refreshed,
+                                        ["shard_id", "session_id"])
+        merged = refresh_sessions(read_files(spark, rewritten, schema), batch)
+        write_snapshot(merged.select(*schema.fieldNames()), f"{target}/data", mode="overwrite",
+                       cluster_by=["shard_id", "session_id"])
+        write_parts_manifest(spark, target, kept + list_parquet_files(spark, f"{target}/data"))
     return merge
 
 
@@ -113,6 +118,23 @@ def read_files(spark: SparkSession, files: list[str], schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*files)
 
 
+def split_touched(spark: SparkSession, files: list[str], schema, keys: DataFrame,
+                  key_cols: list[str]) -> tuple[list[str], list[str]]:
+    """(untouched, touched) data files: touched files hold a row with one of ``keys``.
+
+    A semi join on the (small, size-checked) key set, reading only the key
+    columns and each row's file name; the result is a list of file paths.
+    """
+    if not files:
+        return [], []
+    base = read_files(spark, files, schema)
+    hits = base.select(*key_cols, F.col("_metadata.file_path").alias("_file")).join(
+        broadcast_if_small(keys.select(*key_cols).distinct()), key_cols, "left_semi")
+    touched = {_same_path(r[0]) for r in hits.select("_file").distinct().collect()}
+    return ([f for f in files if _same_path(f) not in touched],
+            [f for f in files if _same_path(f) in touched])
+
+
 def edit_merge_batch(spark: SparkSession, initial_path: str, folder: str):
     """Per-batch writer: apply the batch's edits, rewriting only the files they touch.
 
@@ -135,14 +157,7 @@ def edit_merge_batch(spark: SparkSession, initial_path: str, folder: str):
         hw = marked if marked is not None else high_water(read_files(spark, files, schema))
         token = edits.agg(F.max("read_version")).collect()[0][0]
         hw = max(hw, int(token) if token is not None else 0)
-        numbers = broadcast_if_small(edits.select("number").distinct())
-        base = read_files(spark, files, schema)
-        touched = {_same_path(r[0]) for r in base.select(
-            "number", F.col("_metadata.file_path").alias("_file")).join(
-            numbers, ["number"], "left_semi").select("_file").distinct().collect()} \
-            if files else set()
-        kept = [f for f in files if _same_path(f) not in touched]
-        rewritten = [f for f in files if _same_path(f) in touched]
+        kept, rewritten = split_touched(spark, files, schema, edits, ["number"])
         table, report = merge_edit_batch(read_files(spark, rewritten, schema), edits, hw,
                                          F.current_timestamp())
         write_snapshot(report, f"{folder}_edit_status/batch_id={batch_id:012d}",
