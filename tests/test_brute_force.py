@@ -134,13 +134,16 @@ def _expected_merge(rows: pd.DataFrame, edits: pd.DataFrame) -> tuple[pd.DataFra
             if pd.notna(value):
                 out.loc[hit, c] = value
         out.loc[hit, "_changed"] = True
-    added = pd.DataFrame(columns=list(out.columns)) if first_inserts.empty else pd.DataFrame({
+    added = pd.DataFrame({
         "number": first_inserts["number"], "tenant_id": first_inserts["tenant_id"],
         "shard_id": first_inserts["shard_id"], "content": first_inserts["content"],
         "status": None, "amount": first_inserts["amount"], "c1": None, "c2": 0,
         "_changed": True})
     applied = set(winners["edit_id"]) | set(first_inserts["edit_id"])
-    return pd.concat([out, added], ignore_index=True), applied
+    if added.empty:
+        return out.reset_index(drop=True), applied
+    return pd.concat([out, added.astype(out[added.columns].dtypes.to_dict(), errors="ignore")],
+                     ignore_index=True), applied
 
 
 def _norm(v):
