@@ -20,6 +20,7 @@ from fleetrow.llm.textbytes import FOLDED, StretchHasher, documents, owners, sli
 BUCKETS = 1 << 18
 _FOLDS = 3
 _STEPS = 80
+_LEAST_DOCUMENTS = 3  # a feature of one or two documents only tells them apart
 _BEGINNINGS = (4, 6)  # bytes; inflected forms of a word share them
 
 _IN_WORD = np.zeros(256, bool)
@@ -65,7 +66,7 @@ class _Linear:
 def _fit(doc: np.ndarray, bucket: np.ndarray, dense: np.ndarray, truth: np.ndarray) -> _Linear:
     """Gradient descent with a step size of its own for each weight (Adam)."""
     spread = np.bincount(bucket, minlength=BUCKETS)
-    used = spread[bucket] >= 3  # a feature of one or two documents only tells them apart
+    used = spread[bucket] >= _LEAST_DOCUMENTS
     names, column = np.unique(bucket[used], return_inverse=True)
     doc, n, width = doc[used], len(truth), len(names)
     w = np.zeros(width + dense.shape[1] + 1)
@@ -109,21 +110,23 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), lists], [*names, "buckets"])
 
 
-def fit_toxicity(labelled: DataFrame, categories: list[str], max_documents: int = 20_000) -> ToxicityChain:
-    """Train the chain on labelled documents: ``doc_id``, ``text`` and a 0/1 column per category.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str],
+                 max_documents: int = 8_000) -> ToxicityChain:
+    """Train the chain on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id`` and a 0/1 column per category).
 
-    At most ``max_documents`` are taken, chosen by a hash of their id, so the training
-    data fits the driver at any table size. Rows with a null label or text are left out.
+    At most ``max_documents`` labels are taken, chosen by a hash of their id, so the
+    training data fits the driver at any table size. Labels with nulls, and those
+    without a text, teach nothing.
     """
-    rows = labelled.select("doc_id", "text", *[F.col(c).cast("int") for c in categories]).dropna()
-    # the choice is made on ids and labels; texts follow for the chosen only
-    chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    rows = rows.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(*categories, "text")
+    chosen = (labels.select("doc_id", *[F.col(c).cast("int") for c in categories]).dropna()
+              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").drop("doc_id")
     found = rows.mapInArrow(_buckets, ", ".join(f"{c} int" for c in categories) + ", buckets array<int>").toArrow()
-    sizes = np.asarray(found["buckets"].combine_chunks().value_lengths(), dtype=np.int64)
-    bucket = found["buckets"].combine_chunks().flatten().to_numpy().astype(np.int64)
-    n = found.num_rows
-    doc, fold = np.repeat(np.arange(n), sizes), np.arange(n) % _FOLDS
+    sizes = np.asarray(found["buckets"].combine_chunks().value_lengths(), dtype=np.int32)
+    bucket, n = found["buckets"].combine_chunks().flatten().to_numpy(), found.num_rows
+    doc, fold = np.repeat(np.arange(n, dtype=np.int32), sizes), np.arange(n) % _FOLDS
+    common = np.bincount(bucket, minlength=BUCKETS)[bucket] >= _LEAST_DOCUMENTS
+    doc, bucket = doc[common], bucket[common]
     chain, earlier = ToxicityChain(list(categories)), np.zeros((n, 0))
     for category in categories:
         truth = found[category].to_numpy().astype(float)
@@ -174,6 +177,6 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select(
         "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    chain = fit_toxicity(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
+    chain = fit_toxicity(docs, labels, ["low_quality", "toxic"])
     found = score_toxicity(docs.where("doc_id is not null"), chain)
     return found.where(F.col("p_toxic") >= chain.thresholds[-1]).select("doc_id", "p_low_quality", "p_toxic")
