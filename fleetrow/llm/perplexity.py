@@ -162,14 +162,16 @@ def ordinary_documents(spark: SparkSession, root: str, tail: float = 0.002) -> D
     docs = documents(spark, root).where("doc_id is not null")
     good = (spark.read.parquet(f"{root}/labels.parquet").where("quality = 1").select("doc_id").distinct()
             .withColumn("unseen", F.crc32(F.col("doc_id").cast("string")) % 3 == 0))
-    path = f"{new_run_dir(spark, 'perplexity')}/scores"
-    scores = perplexity(docs, docs.join(good.where("not unseen"), "doc_id", "left_semi"))
+    run = new_run_dir(spark, "perplexity")
+    scores = perplexity(docs, docs.join(good.where("not unseen").hint("merge"), "doc_id", "left_semi"))
     (docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang")).dropDuplicates(["doc_id"])
-     .join(scores, "doc_id").join(good, "doc_id", "left").write.parquet(path))
-    scores = spark.read.parquet(path)
-    usual = scores.where("unseen is not null").groupBy("lang").agg(
+     .join(scores, "doc_id").join(good, "doc_id", "left").write.parquet(f"{run}/scores"))
+    scores = spark.read.parquet(f"{run}/scores")
+    (scores.where("unseen is not null").groupBy("lang").agg(
         F.percentile_approx("perplexity", tail, 10_000).alias("least"),
         F.percentile_approx(F.when(F.col("unseen"), F.col("perplexity")), 1 - tail, 10_000).alias("most"))
-    return (scores.join(usual, "lang", "left").where(
+     .write.parquet(f"{run}/usual"))
+    # Written first, so that Spark knows its size when it chooses the join.
+    return (scores.join(spark.read.parquet(f"{run}/usual"), "lang", "left").where(
         "perplexity is not null and perplexity >= coalesce(least, 0) and (most is null or perplexity <= most)")
         .select("doc_id", "lang", "perplexity"))
