@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fleetrow.llm.stored import store
 from fleetrow.llm.textbytes import StretchHasher, documents, owners, signed, slices, text_bytes
 from fleetrow.runtime import new_run_dir
 
 TRIGGERS_PER_PASS = 4_000_000
-_TRIGGER_BYTES = 16
+_TRIGGER_BYTES = 24
 
 
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -154,15 +155,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Texts are taken as UTF-8 bytes, null as none; strings are judged on the texts as given.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``,
     the remaining bytes. Rows that repeat a ``doc_id`` lose what the smaller ids have, not
-    what they share. Rows without ``doc_id`` are left out. ``length`` is over 16. What is
+    what they share. Rows without ``doc_id`` are left out. ``length`` is over 24. What is
     broadcast is bounded: there is one pass over ``docs`` per ``TRIGGERS_PER_PASS`` shared triggers.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     shared = (docs.mapInArrow(_triggers(length), "trigger long, doc_id long").groupBy("trigger")
               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("trigger"))
-    shared.write.parquet(path := f"{new_run_dir(spark, 'passages')}/triggers")
-    shared = spark.read.schema("trigger long").parquet(path)
+    shared = store(shared, f"{new_run_dir(spark, 'passages')}/triggers")
     passes = -(-shared.count() // TRIGGERS_PER_PASS)
     found = spark.createDataFrame([], "doc_id long, start long, end long")
     for turn in range(passes):
