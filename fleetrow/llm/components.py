@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from fleetrow.llm.stored import store
 from fleetrow.runtime import new_run_dir
 
 
@@ -19,8 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before, step = None, 0
     while True:
-        links.write.parquet(f"{run}/{step}")
-        links = spark.read.schema(links.schema).parquet(f"{run}/{step}")
+        links = store(links, f"{run}/{step}")
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before or not now[0]:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

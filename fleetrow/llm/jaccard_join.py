@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetrow.llm.components import connected_components
 from fleetrow.llm.counts import COUNTS, collect_counts, count_rows
+from fleetrow.llm.stored import store
 from fleetrow.llm.textbytes import FOLDED, StretchHasher, documents, mix, owners, signed, slices, text_bytes
 from fleetrow.runtime import new_run_dir
 
 _SKETCH_BITS = 20
 _MAX_ROUNDS = 8
+_FEW_HEADS = 32
 _PAIRS_PER_ENTRY = 4
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -106,12 +108,11 @@ class _Join:
     """The tables of one run, each written once to the shared folder."""
 
     def __init__(self, spark: SparkSession, percent: int):
-        self.spark, self.percent, self.run, self.made = spark, percent, new_run_dir(spark, "jaccard"), 0
+        self.percent, self.run, self.made = percent, new_run_dir(spark, "jaccard"), 0
 
     def stored(self, rows: DataFrame) -> DataFrame:
         self.made += 1
-        rows.write.parquet(path := f"{self.run}/{self.made}")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return store(rows, f"{self.run}/{self.made}")
 
     def linked(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those pairs (``a``, ``b``) whose sets are similar enough."""
@@ -158,16 +159,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     distinct = (every.where("n > 0").groupBy("key", "key2", "n")
                 .agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix")))
     distinct = join.stored(distinct)
-    groups = distinct.groupBy("n", "prefix").agg(F.min("id").alias("head"), F.count("*").alias("members"))
+    groups = join.stored(distinct.groupBy("n", "prefix").agg(F.min("id").alias("head"), F.count("*").alias("members")))
     entries = groups.select("head", "n", F.posexplode("prefix").alias("at", "gram"))
-    common = entries.groupBy("gram").agg(F.count("*").alias("heads")).where("heads > 1").select("gram")
+    common = entries.groupBy("gram").agg(F.count("*").alias("heads")).where("heads > 1")
     several = groups.where("members > 1")
     members = join.stored(distinct.join(several.select("n", "prefix", "head"), ["n", "prefix"])
                           .select("id", "head", "n", "prefix"))
     entries = join.stored(entries.join(common, "gram").withColumnRenamed("head", "id"))
 
-    # The whole sets of all that may be compared. The texts move by id at any size of that list.
-    needed = entries.select("id").union(members.select("id")).distinct().withColumnRenamed("id", "doc_id")
+    # The whole sets of all that may be compared: those with a partner of fitting size and
+    # place, and all that share an n-gram with many. The texts move by id at any size of that list.
+    rare = entries.where(F.col("heads") <= _FEW_HEADS)
+    partners = rare.select("gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("at_m"))
+    needed = join.stored(
+        rare.withColumnRenamed("at", "at_n").join(partners, "gram").where("id <> b").where(join.possible()).select("id")
+        .union(entries.where(F.col("heads") > _FEW_HEADS).select("id")).union(members.select("id"))
+        .distinct().withColumnRenamed("id", "doc_id"))
+    entries = entries.drop("heads")
     sets = join.stored(docs.join(needed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .mapInArrow(_whole_sets(width), "doc_id long, grams array<long>"))
 
