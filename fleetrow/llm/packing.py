@@ -22,15 +22,11 @@ from fleetrow.llm.textbytes import documents, slices
 from fleetrow.llm.tokens import TextEncoder
 from fleetrow.runtime import new_run_dir
 
-_encoders: dict[str, TextEncoder] = {}
-
 
 def _tokenise(tokenizer, end_id: int):
     """Ids of every text, and how many ids its queue holds before it in this task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer.value not in _encoders:
-            _encoders[tokenizer.value] = TextEncoder(tokenizer.value)
-        encoder = _encoders[tokenizer.value]
+        encoder = TextEncoder(tokenizer.value)  # its cache of words ends with the task
         part, given = TaskContext.get().partitionId(), {}
         for batch in slices(batches):
             ids, starts = encoder.encode(batch.column("text"))

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from fleetrow.llm.textbytes import owners, text_bytes
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 
 # The layout that cutting by words reproduces: how text is normalised and split.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

@@ -20,7 +20,8 @@ from fleetrow.llm.textbytes import FOLDED, StretchHasher, documents, owners, sli
 BUCKETS = 1 << 18
 _FOLDS = 3
 _STEPS = 80
-_LEAST_DOCUMENTS = 3  # a feature of one or two documents only tells them apart
+_LEAST_DOCUMENTS = 4  # a feature of few documents only tells them apart
+_LEAST_DEVIATION = 5  # standard deviations from how often a feature meets the category by chance
 _BEGINNINGS = (4, 6)  # bytes; inflected forms of a word share them
 
 _IN_WORD = np.zeros(256, bool)
@@ -66,7 +67,10 @@ class _Linear:
 def _fit(doc: np.ndarray, bucket: np.ndarray, dense: np.ndarray, truth: np.ndarray) -> _Linear:
     """Gradient descent with a step size of its own for each weight (Adam)."""
     spread = np.bincount(bucket, minlength=BUCKETS)
-    used = spread[bucket] >= _LEAST_DOCUMENTS
+    share = min(max(truth.mean(), 1e-3), 1 - 1e-3) if len(truth) else 0.5
+    excess = np.bincount(bucket, weights=truth[doc], minlength=BUCKETS) - spread * share
+    telling = np.abs(excess) >= _LEAST_DEVIATION * np.sqrt(np.maximum(spread, 1) * share * (1 - share))
+    used = (telling & (spread >= _LEAST_DOCUMENTS))[bucket]
     names, column = np.unique(bucket[used], return_inverse=True)
     doc, n, width = doc[used], len(truth), len(names)
     w = np.zeros(width + dense.shape[1] + 1)
