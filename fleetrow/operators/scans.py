@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetrow.runtime import new_run_dir
+
 _PID = "_scan_pid"
 _LOCAL = "_scan_local"
 
@@ -40,6 +42,10 @@ def global_scan(df: DataFrame, order: Sequence[Column | str], *, index_col: str
     is the range index shifted left by 33 bits plus the row's position, so
     the position is a plain expression: no Python and no second shuffle.
     Running sums within a range use a window over the range id.
+
+    Range bounds come from a sample, and two plans over the same rows may sample
+    differently. The ranged rows are therefore written once to the shared folder, with
+    range and position as columns, and both the counts and the rows come from there.
     """
     n = num_partitions or _default_partitions(df)
     sum_cols = list(sums)
@@ -48,6 +54,9 @@ def global_scan(df: DataFrame, order: Sequence[Column | str], *, index_col: str
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PID).cast("long"), 33)))
+    path = new_run_dir(df.sparkSession, "ordered_scan")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     local = ranged
     if sum_cols:
         within = (Window.partitionBy(_PID).orderBy(_LOCAL)
