@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrow.operators.joins import broadcast_if_small
 from fleetrow.operators.scans import global_scan
 
 MICROS_PER_DAY = 86_400_000_000
@@ -36,7 +35,7 @@ def erased_tenant_ids(tenants: DataFrame) -> DataFrame:
 
 def mark_erased(df: DataFrame, erased: DataFrame) -> DataFrame:
     """Add ``_erase``: whether the row's tenant asked for erasure (broadcast id set)."""
-    ids = broadcast_if_small(erased.withColumn("_erase", F.lit(True)))
+    ids = erased.withColumn("_erase", F.lit(True))
     return df.join(ids, ["tenant_id"], "left") \
         .withColumn("_erase", F.coalesce("_erase", F.lit(False)))
 
@@ -65,7 +64,7 @@ def residency_violations(tenants: DataFrame, shards: DataFrame, rows: DataFrame)
     t = tenant_directory(tenants).where(F.col("jurisdiction").isNotNull()) \
         .select("tenant_id", F.col("jurisdiction").alias("tenant_jurisdiction"))
     s = shards.select("shard_id", F.col("jurisdiction").alias("shard_jurisdiction"))
-    j = placements.join(t, ["tenant_id"]).join(broadcast_if_small(s), ["shard_id"])
+    j = placements.join(t, ["tenant_id"]).join(s, ["shard_id"])
     return j.where(F.col("tenant_jurisdiction") != F.col("shard_jurisdiction")).select(
         "tenant_id", "shard_id", "tenant_jurisdiction", "shard_jurisdiction",
         F.col("rows").cast("long"))
@@ -76,9 +75,9 @@ def route_rows(rows: DataFrame, tenants: DataFrame, shards: DataFrame) -> DataFr
     homes = tenants.dropDuplicates(["tenant_id"]).select("tenant_id", "home_shard")
     known = shards.select(F.col("shard_id").alias("home_shard")).distinct() \
         .withColumn("_known", F.lit(True))
-    mapped = homes.join(broadcast_if_small(known), ["home_shard"]) \
+    mapped = homes.join(known, ["home_shard"]) \
         .select("tenant_id", F.col("home_shard").alias("target_shard"))
-    j = rows.join(broadcast_if_small(mapped), ["tenant_id"], "left")
+    j = rows.join(mapped, ["tenant_id"], "left")
     moved = F.coalesce(F.col("target_shard").isNotNull()
                        & (F.col("target_shard") != F.col("shard_id")), F.lit(False))
     return j.withColumn("moved", moved)
@@ -102,7 +101,7 @@ def overdue_erasures(tenants: DataFrame, as_of_micros: int, deadline_days: int)
 
 def remaining_rows(overdue: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Rows still held per (overdue tenant, table), counted after a broadcast semi join."""
-    ids = broadcast_if_small(overdue)
+    ids = overdue
     parts = []
     for name, df in tables.items():
         parts.append(df.join(ids, ["tenant_id"], "left_semi").groupBy("tenant_id")
@@ -217,3 +216,22 @@ def snapshot_differences(champion: DataFrame, challenger: DataFrame, key: str =
               .otherwise(F.lit("changed")))
     return per_key.where(F.col("_differs") == 1).select(
         key, change.alias("change"), "champion_rows", "challenger_rows")
+
+
+def snapshots_to_expire(snapshots: DataFrame, snapshot_rows: DataFrame, erasures: DataFrame) -> DataFrame:
+    """Stored snapshots that hold rows of tenants erased after the snapshot was written.
+
+    Rows are counted per snapshot and tenant first, so a hot tenant costs one partial
+    count per split and only these counts meet the erasures.
+    """
+    held = snapshot_rows.where(F.col("tenant_id").isNotNull()) \
+        .groupBy("snapshot_id", "tenant_id").agg(F.count(F.lit(1)).alias("rows"))
+    stored = snapshots.where(F.col("expired_at").isNull()).select("snapshot_id", "shard_id", "written_at")
+    erased = erasures.where(F.col("erased_at").isNotNull()).select("tenant_id", "erased_at").distinct()
+    per_tenant = held.join(stored, ["snapshot_id"]).join(erased, ["tenant_id"]) \
+        .where(F.col("erased_at") > F.col("written_at")) \
+        .groupBy("snapshot_id", "shard_id", "written_at", "tenant_id") \
+        .agg(F.first("rows").alias("rows"), F.min("erased_at").alias("erased_at"))
+    return per_tenant.groupBy("snapshot_id", "shard_id", "written_at").agg(
+        F.count(F.lit(1)).alias("erased_tenants"), F.sum("rows").cast("long").alias("held_rows"),
+        F.min("erased_at").alias("first_erased_at"))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrow.functions.columns import any_flag, first_non_null_flag, utc_day
-from fleetrow.operators.joins import broadcast_if_small
+from fleetrow.operators.scans import global_scan
+from fleetrow.operators.usage import distinct_requests
 
 SESSION_KEY = ["shard_id", "session_id"]
 SESSION_COLUMNS = ["shard_id", "session_id", "tenant_id", "read_all", "login_name",
@@ -277,7 +278,7 @@ def batch_verdicts(edits: DataFrame, violation, extra_hidden=None) -> DataFrame:
     # One row per session after a partial aggregate; broadcast back when small, so a
     # session holding most of the edits is never gathered into one task.
     bad = live.groupBy(*SESSION_KEY).agg(F.max(F.col("_violates").cast("int")).alias("_bad"))
-    out = flagged.join(broadcast_if_small(bad), SESSION_KEY, "left")
+    out = flagged.join(bad, SESSION_KEY, "left")
     verdict = (F.when(F.col("_hidden"), F.lit("hidden"))
                .when(F.col("_violates"), F.lit("violation"))
                .when(F.col("_bad") == 1, F.lit("blocked")))
@@ -326,3 +327,76 @@ def check_updates(edits: DataFrame, sessions: DataFrame, rows: DataFrame) -> Dat
                    | (F.col("tenant_id") != F.col("_s_tenant"))))
     out = batch_verdicts(j, violates, hidden)
     return out.withColumn("verdict", F.coalesce(F.col("_verdict"), F.lit("updated")))
+
+
+_RIGHTS = ["rights_event_id", "rights_login", "rights_tenant", "read_all"]
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def _refresh_rights(log: DataFrame) -> DataFrame:
+    """Every refresh once, with the rights that it sets."""
+    return log.where(F.col("event_type") == "refresh").dropDuplicates(["event_id"]).select(
+        *SESSION_KEY, "ts", F.col("event_id").alias("rights_event_id"), F.col("login_name").alias("rights_login"),
+        F.col("tenant_id").alias("rights_tenant"),
+        first_non_null_flag("is_reader", "is_owner", "is_admin").alias("read_all"))
+
+
+def with_rights_in_force(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Add the rights that each event's session had at its ``ts``; null before its first refresh.
+
+    Sessions are cut into hours. An hour starts with the refresh carried over from before,
+    and every refresh holds until the next one, so that an event meets exactly one by an
+    equi-join on session and hour. Busy session hours can be split by Spark as skewed.
+    """
+    hour = F.floor(F.unix_micros("ts") / F.lit(_MICROS_PER_HOUR))
+    key = [*SESSION_KEY, "_hour"]
+    events = events.withColumn("_hour", hour)
+    refreshes = _refresh_rights(log).withColumn("_hour", hour)
+    rights = F.struct("ts", *_RIGHTS)
+    last = refreshes.groupBy(*key).agg(F.max_by(rights, F.struct("ts", "rights_event_id")).alias("_last"))
+    earlier = (Window.partitionBy(*SESSION_KEY).orderBy("_hour")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = events.select(*key).distinct().join(last, key, "full") \
+        .withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier)) \
+        .where(F.col("_carried").isNotNull()).select(*key, "_carried.*")
+    following = Window.partitionBy(*key).orderBy("ts", "rights_event_id")
+    spans = refreshes.select(*key, "ts", *_RIGHTS).unionByName(carried) \
+        .withColumn("_until", F.lead("ts").over(following)).withColumnRenamed("ts", "_from")
+    e, s = events.alias("e"), spans.alias("s")
+    met = [F.col(f"e.{c}") == F.col(f"s.{c}") for c in key]
+    met += [F.col("e.ts") >= F.col("s._from"),
+            F.col("s._until").isNull() | (F.col("e.ts") < F.col("s._until"))]
+    return e.join(s, met, "left").select(
+        *[F.col(f"e.{c}") for c in events.columns if c != "_hour"], *[F.col(f"s.{c}") for c in _RIGHTS])
+
+
+def rights_history(log: DataFrame) -> DataFrame:
+    """Every login and refresh of each session in order, with the rights in force after it."""
+    events = log.where(F.col("event_type").isin("login", "refresh")).dropDuplicates(["event_id"]) \
+        .withColumn("_login", F.col("event_type") == "login")
+    numbered = global_scan(events, [*SESSION_KEY, "ts", "_login", "event_id"], index_col="_at")
+    first = numbered.groupBy(*SESSION_KEY).agg(F.min("_at").alias("_first"))
+    steps = numbered.join(first, SESSION_KEY).withColumn("step", F.col("_at") - F.col("_first") + 1)
+    columns = ["event_id", *SESSION_KEY, "step", "event_type", "login_name", "ts"]
+    logins = with_rights_in_force(steps.where("_login").select(*columns), log) \
+        .withColumn("read_all", F.coalesce("read_all", F.lit(False)))
+    own = _refresh_rights(log).select(F.col("rights_event_id").alias("event_id"), *_RIGHTS)
+    refreshes = steps.where(~F.col("_login")).select(*columns).join(own, ["event_id"])
+    return logins.unionByName(refreshes)
+
+
+def exposed_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Requests served while their session held rights to rows of other tenants, counted.
+
+    A session is exposed when its latest refresh was for another tenant, or for none and
+    with the right to read all rows. Counts are made per session first.
+    """
+    served = distinct_requests(requests.where("session_id is not null and tenant_id is not null"),
+                               [*SESSION_KEY, "tenant_id", "ts"])
+    group = ["shard_id", "tenant_id", "rights_tenant", "read_all"]
+    exposed = (F.col("rights_tenant") != F.col("tenant_id")) | (F.col("rights_tenant").isNull() & F.col("read_all"))
+    return with_rights_in_force(served, log).where(exposed) \
+        .groupBy(*group, "session_id").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"),
+                                           F.max("ts").alias("last_ts")) \
+        .groupBy(*group).agg(F.sum("n").cast("long").alias("requests"), F.count(F.lit(1)).alias("sessions"),
+                             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))

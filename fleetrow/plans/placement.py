@@ -180,3 +180,21 @@ def compare_snapshot_paths(spark: SparkSession, champion_path: str, challenger_p
     """Compare two stored snapshots of the shared table, e.g. a run and its rerun or restore."""
     return compare_snapshots(spark.read.parquet(champion_path),
                              spark.read.parquet(challenger_path), key)
+
+
+def erasure_snapshot_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Stored snapshots that must expire because they hold rows of tenants erased since."""
+    return pl.snapshots_to_expire(load(spark, root, "snapshots"), load(spark, root, "snapshot_rows"),
+                                  load(spark, root, "erasures"))
+
+
+ERASURE_SNAPSHOT_EXPIRY_SQL = """
+SELECT s.snapshot_id, s.shard_id, s.written_at, count(DISTINCT r.tenant_id) AS erased_tenants,
+       count(*) AS held_rows,
+       min((SELECT min(e.erased_at) FROM erasures e
+            WHERE e.tenant_id = r.tenant_id AND e.erased_at > s.written_at)) AS first_erased_at
+FROM snapshots s JOIN snapshot_rows r USING (snapshot_id)
+WHERE s.expired_at IS NULL
+  AND EXISTS (SELECT 1 FROM erasures e WHERE e.tenant_id = r.tenant_id AND e.erased_at > s.written_at)
+GROUP BY s.snapshot_id, s.shard_id, s.written_at
+"""

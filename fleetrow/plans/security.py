@@ -312,3 +312,44 @@ SELECT edit_id, shard_id, session_id, number,
             ELSE 'updated' END AS verdict
 FROM v
 """
+
+
+def session_rights_history(spark: SparkSession, root: str) -> DataFrame:
+    """Logins and refreshes of every session in order, with the rights in force at each."""
+    return sec.rights_history(load(spark, root, "session_log"))
+
+
+SESSION_RIGHTS_HISTORY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM session_log WHERE event_type IN ('login', 'refresh')),
+steps AS (
+  SELECT *, row_number() OVER w AS step,
+         last_value(CASE WHEN event_type = 'refresh' THEN struct_pack(
+             id := event_id, login := login_name, tenant := tenant_id,
+             read_all := coalesce(is_reader, is_owner, is_admin, false)) END IGNORE NULLS) OVER w AS r
+  FROM log
+  WINDOW w AS (PARTITION BY shard_id, session_id ORDER BY ts, event_type = 'login', event_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT event_id, shard_id, session_id, step, event_type, login_name, ts, r.id AS rights_event_id,
+       r.login AS rights_login, r.tenant AS rights_tenant, coalesce(r.read_all, false) AS read_all
+FROM steps
+"""
+
+
+def request_exposure_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Requests served while their session still held rights to another tenant's rows."""
+    return sec.exposed_requests(load(spark, root, "requests"), load(spark, root, "session_log"))
+
+
+REQUEST_EXPOSURE_AUDIT_SQL = """
+WITH served AS (SELECT DISTINCT * FROM requests WHERE session_id IS NOT NULL AND tenant_id IS NOT NULL),
+refreshes AS (
+  SELECT shard_id, session_id, ts, arg_max(struct_pack(
+           tenant := tenant_id, read_all := coalesce(is_reader, is_owner, is_admin, false)), event_id) AS r
+  FROM session_log WHERE event_type = 'refresh' GROUP BY ALL)
+SELECT q.shard_id, q.tenant_id, r.tenant AS rights_tenant, r.read_all AS read_all, count(*) AS requests,
+       count(DISTINCT q.session_id) AS sessions, min(q.ts) AS first_ts, max(q.ts) AS last_ts
+FROM served q ASOF JOIN refreshes f
+  ON q.shard_id = f.shard_id AND q.session_id = f.session_id AND q.ts >= f.ts
+WHERE r.tenant <> q.tenant_id OR (r.tenant IS NULL AND r.read_all)
+GROUP BY ALL
+"""

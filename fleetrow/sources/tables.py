@@ -46,6 +46,11 @@ TABLE_SCHEMAS: dict[str, str] = {
                        "key_columns array<string>, descending array<boolean>, "
                        "included_columns array<string>, proposed_at timestamp, "
                        "proposed_by string",
+    "snapshots": "snapshot_id bigint, shard_id bigint, written_at timestamp, "
+                 "expired_at timestamp",
+    "snapshot_rows": "snapshot_id bigint, number bigint, tenant_id bigint",
+    "erasures": "erasure_id bigint, tenant_id bigint, requested_at timestamp, "
+                "erased_at timestamp",
     "pages": "page_id bigint, url string, html string",
 }
 

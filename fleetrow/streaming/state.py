@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fleetrow.operators.security import refresh_sessions
 from fleetrow.operators.versioning import high_water, merge_edit_batch
-from fleetrow.operators.joins import broadcast_if_small
 from fleetrow.sources.snapshots import (PARTS_DIR, committed, path_exists, read_high_water,
                                         read_small_file, write_high_water,
                                         write_parts_manifest, write_snapshot)
@@ -129,7 +128,7 @@ def split_touched(spark: SparkSession, files: list[str], schema, keys: DataFrame
         return [], []
     base = read_files(spark, files, schema)
     hits = base.select(*key_cols, F.col("_metadata.file_path").alias("_file")).join(
-        broadcast_if_small(keys.select(*key_cols).distinct()), key_cols, "left_semi")
+        keys.select(*key_cols).distinct(), key_cols, "left_semi")
     touched = {_same_path(r[0]) for r in hits.select("_file").distinct().collect()}
     return ([f for f in files if _same_path(f) not in touched],
             [f for f in files if _same_path(f) in touched])

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["shards", "tenants", "tenant_rows", "requests", "sessions", "session_log", "row_edits",
           "desired_indexes", "catalog_objects", "catalog_indexes", "catalog_index_columns",
-          "index_proposals", "pages"]
+          "index_proposals", "snapshots", "snapshot_rows", "erasures", "pages"]
 
 
 def data_root(scale: str = "sf0.01") -> str:
