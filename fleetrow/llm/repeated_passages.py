@@ -20,7 +20,6 @@ from fleetrow.llm.stored import store
 from fleetrow.llm.textbytes import StretchHasher, documents, owners, signed, slices, text_bytes
 from fleetrow.runtime import new_run_dir
 
-TRIGGERS_PER_PASS = 4_000_000
 _TRIGGER_BYTES = 24
 
 
@@ -70,15 +69,13 @@ def _triggers(length: int):
     return run
 
 
-def _phrases(shared, length: int):
-    """The phrases with a shared trigger: where their stretches start and their bytes."""
+def _phrases(length: int):
+    """The phrases with one of the text's ``triggers``: where their stretches start and their bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = shared.value
         for batch in slices(batches):
             found = _Phrases(batch.column("text"), length)
             trigger = signed(found.trigger)
-            at = np.minimum(np.searchsorted(wanted, trigger), len(wanted) - 1)
-            hit = np.flatnonzero(wanted[at] == trigger)
+            hit = np.flatnonzero(np.isin(trigger, batch.column("triggers").flatten().to_numpy()))
             data = found.data.tobytes()
             first, last, doc = found.first[hit], found.last[hit], found.doc[hit]
             yield pa.RecordBatch.from_arrays(
@@ -155,22 +152,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Texts are taken as UTF-8 bytes, null as none; strings are judged on the texts as given.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``,
     the remaining bytes. Rows that repeat a ``doc_id`` lose what the smaller ids have, not
-    what they share. Rows without ``doc_id`` are left out. ``length`` is over 24. What is
-    broadcast is bounded: there is one pass over ``docs`` per ``TRIGGERS_PER_PASS`` shared triggers.
+    what they share. Rows without ``doc_id`` are left out. ``length`` is over 24.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    shared = (docs.mapInArrow(_triggers(length), "trigger long, doc_id long").groupBy("trigger")
-              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("trigger"))
-    shared = store(shared, f"{new_run_dir(spark, 'passages')}/triggers")
-    passes = -(-shared.count() // TRIGGERS_PER_PASS)
-    found = spark.createDataFrame([], "doc_id long, start long, end long")
-    for turn in range(passes):
-        block = shared.where(F.pmod("trigger", F.lit(passes)) == turn).toArrow()["trigger"]
-        wanted = spark.sparkContext.broadcast(np.sort(block.to_numpy()))
-        phrases = docs.mapInArrow(_phrases(wanted, length), "trigger long, doc_id long, first long, phrase binary")
-        found = found.union(phrases.repartition("trigger").sortWithinPartitions("trigger", "doc_id")
-                            .mapInArrow(_repeats(length), "doc_id long, start long, end long"))
+    held = store(docs.mapInArrow(_triggers(length), "trigger long, doc_id long"),
+                 f"{new_run_dir(spark, 'passages')}/triggers")
+    shared = (held.groupBy("trigger").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low < high").select("trigger"))
+    # Each text takes its own shared triggers along, so one pass finds all phrases at any size.
+    own = held.join(shared, "trigger").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers"))
+    phrases = docs.join(own, "doc_id").mapInArrow(
+        _phrases(length), "trigger long, doc_id long, first long, phrase binary")
+    found = (phrases.repartition("trigger").sortWithinPartitions("trigger", "doc_id")
+             .mapInArrow(_repeats(length), "doc_id long, start long, end long"))
     spans = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     return docs.join(spans, "doc_id", "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
