@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetrow.operators.security import refresh_sessions
 from fleetrow.operators.versioning import high_water, merge_edit_batch
+from fleetrow.runtime import new_run_dir
 from fleetrow.sources.snapshots import (PARTS_DIR, committed, path_exists, read_high_water,
                                         read_small_file, write_high_water,
                                         write_parts_manifest, write_snapshot)
@@ -121,14 +122,19 @@ def split_touched(spark: SparkSession, files: list[str], schema, keys: DataFrame
                   key_cols: list[str]) -> tuple[list[str], list[str]]:
     """(untouched, touched) data files: touched files hold a row with one of ``keys``.
 
-    A semi join on the (small, size-checked) key set, reading only the key
-    columns and each row's file name; the result is a list of file paths.
+    A semi join on the key set, reading only the key columns and each row's
+    file name; the result is a list of file paths. The keys are stored first,
+    so that Spark knows their size and can spare the table a shuffle.
     """
     if not files:
         return [], []
     base = read_files(spark, files, schema)
+    wanted = keys.select(*key_cols).distinct()
+    path = new_run_dir(spark, "batch_keys")
+    wanted.write.parquet(path)
+    wanted = spark.read.schema(wanted.schema).parquet(path)
     hits = base.select(*key_cols, F.col("_metadata.file_path").alias("_file")).join(
-        keys.select(*key_cols).distinct(), key_cols, "left_semi")
+        wanted, key_cols, "left_semi")
     touched = {_same_path(r[0]) for r in hits.select("_file").distinct().collect()}
     return ([f for f in files if _same_path(f) not in touched],
             [f for f in files if _same_path(f) in touched])
