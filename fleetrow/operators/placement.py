@@ -2,8 +2,8 @@
 
 Fact tables are skewed by tenant, so they are always aggregated (to one row
 per tenant or per tenant and shard) before being joined to the tenant
-directory, or joined to a small, size-checked set of tenant ids by
-broadcast. No fact table is shuffled by tenant alone.
+directory, or joined to a narrow set of tenant ids. Spark broadcasts that set
+while it is small; beyond that it splits skewed tenants of the shuffled join.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def erased_tenant_ids(tenants: DataFrame) -> DataFrame:
 
 
 def mark_erased(df: DataFrame, erased: DataFrame) -> DataFrame:
-    """Add ``_erase``: whether the row's tenant asked for erasure (broadcast id set)."""
+    """Add ``_erase``: whether the row's tenant asked for erasure."""
     ids = erased.withColumn("_erase", F.lit(True))
     return df.join(ids, ["tenant_id"], "left") \
         .withColumn("_erase", F.coalesce("_erase", F.lit(False)))
