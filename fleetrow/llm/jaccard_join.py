@@ -27,11 +27,12 @@ _SKETCH_BITS = 20
 _MAX_ROUNDS = 8
 _FEW_HEADS = 32
 _PAIRS_PER_ENTRY = 4
+_PARITY_WORDS = 16
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct word n-grams of each text as hashes, sorted by text."""
+def _word_grams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word n-grams of each text as hashes, in the order of the texts."""
     data, offsets = text_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -47,8 +48,15 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.ones(len(doc), bool)
     first[1:] = doc[1:] != doc[:-1]
     whole = (size == width) | first  # a short text is one n-gram of all its words
-    doc, shingle = doc[whole], mix(total[whole] + size[whole])
-    order = np.lexsort((shingle, doc))
+    return doc[whole], mix(total[whole] + size[whole])
+
+
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct word n-grams of each text as hashes, sorted by text and hash."""
+    doc, shingle = _word_grams(texts, width)
+    order = np.argsort(shingle)
+    # numbers of 16 bits are sorted in linear time
+    order = order[np.argsort(doc[order].astype(np.uint16 if len(texts) <= 1 << 16 else np.int64), kind="stable")]
     doc, shingle = doc[order], shingle[order]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1])
@@ -63,7 +71,7 @@ def _frequencies(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _SKETCH_BITS, np.int64)
         for batch in slices(batches):
-            total += np.bincount(_place(_shingles(batch.column("text"), width)[1]), minlength=len(total))
+            total += np.bincount(_place(_word_grams(batch.column("text"), width)[1]), minlength=len(total))
         yield from count_rows({"": total})
     return run
 
@@ -73,8 +81,19 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
                                     pa.array(signed(values)))
 
 
+def _parities(doc: np.ndarray, shingle: np.ndarray, rows: int) -> pa.ListArray:
+    """Per text, whether an odd number of its n-grams falls on each of some bits.
+
+    Two sets differ in at least as many n-grams as their parities differ in bits.
+    """
+    bits = 64 * _PARITY_WORDS
+    odd = np.bincount(doc * bits + (shingle % np.uint64(bits)).astype(np.int64), minlength=rows * bits) % 2 == 1
+    words = np.packbits(odd).view(np.uint64)
+    return _lists(words, np.full(rows, _PARITY_WORDS))
+
+
 def _prefixes(shared, width: int, percent: int):
-    """Per text: size, two digests of its set, and its rarest n-grams in the common order."""
+    """Per text: size, two digests and the parities of its set, and its rarest n-grams in the common order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for batch in slices(batches):
@@ -85,12 +104,13 @@ def _prefixes(shared, width: int, percent: int):
             for salt in (1, 2):
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingle + np.uint64(salt)))])
                 digests.append(pa.array(signed(sums[ends[1:]] - sums[ends[:-1]])))
-            order = np.lexsort((shingle, frequency[_place(shingle)], doc))
+            order = np.argsort(doc << 32 | frequency[_place(shingle)].astype(np.int64), kind="stable")
             length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
             rank = np.arange(len(doc)) - ends[doc]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), *digests, _lists(shingle[order][rank < length[doc]], length)],
-                ["doc_id", "n", "key", "key2", "prefix"])
+                [batch.column("doc_id"), pa.array(n), *digests, _parities(doc, shingle, batch.num_rows),
+                 _lists(shingle[order][rank < length[doc]], length)],
+                ["doc_id", "n", "key", "key2", "parities", "prefix"])
     return run
 
 
@@ -109,15 +129,25 @@ class _Join:
 
     def __init__(self, spark: SparkSession, percent: int):
         self.percent, self.run, self.made = percent, new_run_dir(spark, "jaccard"), 0
+        self.parities: DataFrame | None = None  # of all distinct sets: id, n, parities
 
     def stored(self, rows: DataFrame) -> DataFrame:
         self.made += 1
         return store(rows, f"{self.run}/{self.made}")
 
     def linked(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Those pairs (``a``, ``b``) whose sets are similar enough."""
+        """Those pairs (``a``, ``b``) whose sets are similar enough.
+
+        Parities rule out most others, so that few whole sets have to move.
+        """
+        for side in ("a", "b"):
+            pairs = pairs.join(self.parities.select(
+                F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parities").alias(f"parities_{side}")), side)
+        apart = F.expr("aggregate(zip_with(parities_a, parities_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
+        pairs = self.stored(pairs.where(apart * (100 + self.percent) <= (100 - self.percent) * (F.col("n_a") + F.col("n_b")))
+                            .select("a", "b"))
         one = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a"))
-        two = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b"))
+        two = sets.join(pairs.select(F.col("b").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b"))
         shared = F.size(F.array_intersect("grams_a", "grams_b")) * (100 + self.percent)
         return (pairs.join(one, "a").join(two, "b")
                 .where(shared >= self.percent * (F.size("grams_a") + F.size("grams_b"))).select("a", "b"))
@@ -153,12 +183,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     frequency = collect_counts(docs.select("text").mapInArrow(_frequencies(width), COUNTS), 1 << _SKETCH_BITS)
     shared = spark.sparkContext.broadcast(frequency.get("", np.zeros(1 << _SKETCH_BITS, np.int64)).astype(np.uint32))
     every = join.stored(docs.mapInArrow(_prefixes(shared, width, percent),
-                                        "doc_id long, n long, key long, key2 long, prefix array<long>"))
+                                        "doc_id long, n long, key long, key2 long, parities array<long>, prefix array<long>"))
 
     # Equal sets become one, then equal sizes and prefixes one group, named by its smallest id.
     distinct = (every.where("n > 0").groupBy("key", "key2", "n")
-                .agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix")))
+                .agg(F.min("doc_id").alias("id"), F.first("parities").alias("parities"), F.first("prefix").alias("prefix")))
     distinct = join.stored(distinct)
+    join.parities = distinct.select("id", "n", "parities")
     groups = join.stored(distinct.groupBy("n", "prefix").agg(F.min("id").alias("head"), F.count("*").alias("members")))
     entries = groups.select("head", "n", F.posexplode("prefix").alias("at", "gram"))
     common = entries.groupBy("gram").agg(F.count("*").alias("heads")).where("heads > 1")
@@ -227,9 +258,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = links.union(join.stored(join.linked(pairs, sets)))
 
     components = connected_components(links)
-    classes = (distinct.drop("prefix", "n").join(components, "id", "left")
+    classes = (distinct.drop("prefix", "n", "parities").join(components, "id", "left")
                .select("key", "key2", F.coalesce("component", "id").alias("component")))
-    return (every.drop("prefix").join(classes, ["key", "key2"], "left").select(
+    return (every.drop("prefix", "parities").join(classes, ["key", "key2"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")))
 
