@@ -19,6 +19,7 @@ from fleetrow.runtime import new_run_dir
 
 ORDER = 5
 GRAMS_PER_PASS = 4_000_000
+STRETCH_WORDS = 1000
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[65:91] += 32
 
@@ -150,28 +151,49 @@ def perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return total.select("doc_id", F.when(F.col("n") > 0, F.exp(F.col("surprise") / F.col("n"))).alias("perplexity"))
 
 
+def _variety(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share of word pairs that are new in their stretch of the text, so that length does not lower it."""
+    for batch in slices(batches):
+        found = []
+        for text in batch.column("text").to_pylist():
+            words = (text or "").lower().split()
+            pairs = list(zip(words, words[1:]))
+            new = sum(len(set(pairs[i:i + STRETCH_WORDS])) for i in range(0, len(pairs), STRETCH_WORDS))
+            found.append(new / len(pairs) if pairs else 1.0)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("lang"), pa.array(found, pa.float64())],
+            ["doc_id", "lang", "variety"])
+
+
 def ordinary_documents(spark: SparkSession, root: str, tail: float = 0.002) -> DataFrame:
-    """Documents whose perplexity is usual for good text of their language.
+    """Documents whose perplexity and variety of words are usual for good text of their language.
 
     Documents that the ``labels`` table calls good are the trusted text. The model learns
     from two thirds of them; the others show what it makes of good text it has not seen. In
     each language, a document stays if its perplexity is at most their 1 - ``tail`` quantile
     and at least the ``tail`` quantile of all trusted documents: gibberish lies above that
-    range and endless repetition below. Languages without trusted text keep all documents.
+    range. A word repeated over and over can have an ordinary perplexity per byte, so the
+    share of different word pairs must reach the trusted documents' ``tail`` quantile too.
+    Languages without trusted text keep all documents.
     """
     docs = documents(spark, root).where("doc_id is not null")
     good = (spark.read.parquet(f"{root}/labels.parquet").where("quality = 1").select("doc_id").distinct()
             .withColumn("unseen", F.crc32(F.col("doc_id").cast("string")) % 3 == 0))
     run = new_run_dir(spark, "perplexity")
     scores = perplexity(docs, docs.join(good.where("not unseen").hint("merge"), "doc_id", "left_semi"))
-    (docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang")).dropDuplicates(["doc_id"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    (docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
+     .mapInArrow(_variety, f"doc_id {kind}, lang string, variety double")
+     .groupBy("doc_id").agg(F.min("lang").alias("lang"), F.min("variety").alias("variety"))
      .join(scores, "doc_id").join(good, "doc_id", "left").write.parquet(f"{run}/scores"))
     scores = spark.read.parquet(f"{run}/scores")
     (scores.where("unseen is not null").groupBy("lang").agg(
         F.percentile_approx("perplexity", tail, 10_000).alias("least"),
+        F.percentile_approx("variety", tail, 10_000).alias("least_variety"),
         F.percentile_approx(F.when(F.col("unseen"), F.col("perplexity")), 1 - tail, 10_000).alias("most"))
      .write.parquet(f"{run}/usual"))
     # Written first, so that Spark knows its size when it chooses the join.
     return (scores.join(spark.read.parquet(f"{run}/usual"), "lang", "left").where(
-        "perplexity is not null and perplexity >= coalesce(least, 0) and (most is null or perplexity <= most)")
+        "perplexity is not null and perplexity >= coalesce(least, 0) and (most is null or perplexity <= most) "
+        "and variety >= coalesce(least_variety, 0)")
         .select("doc_id", "lang", "perplexity"))

@@ -213,3 +213,15 @@ def test_perplexity_tells_good_text_from_junk(spark, empty):
     junk = scores.perplexity[scores.quality == 0]
     assert ((junk < usual[0]) | (junk > usual[1])).mean() > 0.6
     assert perplexity.perplexity(unseen.limit(3), empty).where("perplexity is not null").count() == 0
+
+
+def test_texts_of_one_repeated_word_are_not_ordinary(spark):
+    def repeats(text):
+        words = text.lower().split()
+        return sum(a == b for a, b in zip(words, words[1:])) > 0.3 * len(words)
+
+    kept = {r.doc_id for r in perplexity.ordinary_documents(spark, data_root()).collect()}
+    rows = [r for half in held_out(spark) for r in half.collect()]
+    repeated = [r.doc_id in kept for r in rows if r.quality == 0 and repeats(r.text)]
+    good = [r.doc_id in kept for r in rows if r.quality == 1]
+    assert len(repeated) > 100 and np.mean(repeated) < 0.05 and np.mean(good) > 0.98
