@@ -15,8 +15,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fleetrow.llm import (decontaminate, jaccard_join, language_id, licenses, line_dedup, neighbours, packing,
-                          perplexity, repeated_passages, toxicity)
+from fleetrow.llm import (decontaminate, jaccard_join, language_id, license_templates, licenses, line_dedup,
+                          neighbours, packing, perplexity, repeated_passages, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string, score string"
 STEMS = "ar bel cor dun est fal gor hin ost pul ral sen tur vor wex yam".split()
@@ -185,6 +185,21 @@ def test_license_notices(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_license_notices_inside_longer_texts(spark):
+    def longest(name):
+        return max((t for n, t in license_templates.TEMPLATES if n == name), key=len)
+
+    rng = random.Random(2)
+    header = "/*\n * Copyright (c) 2020 A. Writer\n *\n * " + re.sub(r"\s+", " ", longest("MIT")).replace(". ", ".\n * ")
+    texts = {
+        "MIT": [f"{sentence(rng)}. Released under the MIT License. {sentence(rng)}.", f"{header}\n */\n{sentence(rng, 300)}"],
+        "BSD-2-Clause": [f"Copyright (c) 2020, A. Writer\nAll rights reserved.\n\n{longest('BSD-2-Clause')}"],
+    }
+    data = [(name, text) for name, found in texts.items() for text in found]
+    found = licenses.find_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(data)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [(i, name) for i, (name, _) in enumerate(data)]
+
+
 def data_root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
