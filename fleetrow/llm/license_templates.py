@@ -28,6 +28,27 @@ _MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY K
     EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
     ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
     OTHER DEALINGS IN THE SOFTWARE."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+    or promote products derived from this software without specific prior written permission."""
+_BSD_CREDIT = """3. All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the organization."""
+_GNU = [
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_EDITIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
 
 TEMPLATES: list[tuple[str, str]] = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -41,22 +62,37 @@ TEMPLATES: list[tuple[str, str]] = [
     ("MIT", "Licensed under the MIT License."),
     ("MIT", _MIT_GRANT + _MIT_CONDITION),
     ("MIT", f"{_MIT_GRANT}{_MIT_CONDITION} {_MIT_DISCLAIMER}"),
+    ("MIT-0", f"{_MIT_GRANT}. {_MIT_DISCLAIMER}"),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission notice
         appear in all copies."""),
     ("BSD-2-Clause", _BSD_CONDITIONS),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of
-        the GNU General Public License as published by the Free Software Foundation, either version 3 of
-        the License, or (at your option) any later version."""),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NAMES}"),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}"),
+    ("BSD-4-Clause", f"{_BSD_CONDITIONS} {_BSD_CREDIT} {_BSD_NAMES.replace('3.', '4.')} {_BSD_DISCLAIMER}"),
+    # Without a number, these licences let the user choose any version.
+    ("GPL-1.0-or-later", "This work is licensed under the GNU General Public License."),
+    ("LGPL-2.0-or-later", "This work is licensed under the GNU Lesser General Public License."),
+    ("AGPL-3.0-or-later", "This work is licensed under the GNU Affero General Public License."),
+    *((name, f"This work is licensed under the {title}, version {v}.") for name, title, v in _GNU),
+    *((name, f"This work is licensed under the {title} v{v}.") for name, title, v in _GNU),
+    *((name, f"""This program is free software: you can redistribute it and/or modify it under the terms of
+        the {title} as published by the Free Software Foundation, either version {v} of
+        the License, or (at your option) any later version.""") for name, title, v in _GNU),
+    *((name, f"""This program is free software; you can redistribute it and/or modify it under the terms of
+        the {title} version {v} as published by the Free Software Foundation.""") for name, title, v in _GNU),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0",
-     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *((f"CC-{code}-{v}", f"Licensed under CC {code} {v}.") for code in _CREATIVE_COMMONS for v in _EDITIONS),
+    *((f"CC-{code}-{v}", f"This work is licensed under a Creative Commons {title} {v} {edition} License.")
+      for code, title in _CREATIVE_COMMONS.items() for v, edition in _EDITIONS.items()),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is licensed under the Creative Commons CC0 1.0 Universal Public Domain Dedication."),
+    ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related or
+        neighboring rights to this work."""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to
+        copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as
+        a compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
 ]

@@ -200,6 +200,25 @@ def test_license_notices_inside_longer_texts(spark):
     assert sorted((r.doc_id, r.license) for r in found.collect()) == [(i, name) for i, (name, _) in enumerate(data)]
 
 
+def test_each_license_notice_gets_its_own_name(spark):
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+           "Foundation; either version {} of the License, or (at your option) any later version.")
+    notices = [
+        ("GPL-2.0", "This program is free software; " + gnu.format("General Public License", 2)),
+        ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "Foo is free software: " + gnu.format("General Public License", 3)),
+        ("LGPL-2.1", "This library is free software; " + gnu.format("Lesser General Public License", 2.1)),
+        ("AGPL-3.0", "This program is free software: " + gnu.format("Affero General Public License", 3)),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC0-1.0", "To the extent possible under law, A. Writer has waived all copyright and related or neighboring "
+                    "rights to this work."),
+        *license_templates.TEMPLATES,
+    ]
+    rows = [(i, f"Some words before. {text} And some after.") for i, (_, text) in enumerate(notices)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def data_root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
