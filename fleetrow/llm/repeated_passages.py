@@ -6,11 +6,14 @@ triggers, so the triggers cut the corpus into overlapping phrases such that ever
 repeat lies inside phrases with the same trigger. Phrases whose trigger occurs in
 one document only are out; of the others, equal phrases become one entry of a
 dictionary, and only the suffixes of entries with a common trigger are compared.
+The phrases of one trigger are compared in one task, but those of very common
+triggers are too many for that: Spark groups their stretches over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from fleetrow.llm.stored import store
 from fleetrow.llm.textbytes import StretchHasher, documents, owners, signed, slices, text_bytes
 from fleetrow.runtime import new_run_dir
 
+PHRASES_PER_GROUP = 10_000
 _TRIGGER_BYTES = 24
 
 
@@ -123,6 +127,40 @@ def _repeats(length: int):
     return run
 
 
+def _stretches(length: int):
+    """Every stretch of the phrases, as the halves of a 128-bit digest, and where it starts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "phrase"):
+            phrases = batch.column("phrase").to_pylist()
+            sizes = np.array([len(p) - length + 1 for p in phrases])
+            row = np.repeat(np.arange(len(phrases)), sizes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            digests = np.frombuffer(b"".join(
+                blake2b(p[i:i + length], digest_size=16).digest()
+                for p, n in zip(phrases, sizes.tolist()) for i in range(n)), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(batch.column("first").to_numpy()[row] + place),
+                 pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy())],
+                ["doc_id", "start", "left", "right"])
+    return run
+
+
+def _common_repeats(phrases: DataFrame, length: int) -> DataFrame:
+    """What ``_repeats`` finds, for any number of phrases with one trigger."""
+    folder = new_run_dir(phrases.sparkSession, "passages")
+    lows = phrases.groupBy("phrase").agg(F.min("doc_id").alias("low"))
+    phrases = store(phrases.join(lows, "phrase"), f"{folder}/phrases")
+    whole = phrases.where("low < doc_id").select(
+        "doc_id", F.col("first").alias("start"), (F.col("first") + F.length("phrase")).alias("end"))
+    # Only the first document with a phrase can have stretches that are new beside repeated ones.
+    stretches = (phrases.where("low = doc_id").select("doc_id", "first", "phrase")
+                 .mapInArrow(_stretches(length), "doc_id long, start long, left long, right long"))
+    least = store(stretches.groupBy("left", "right").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                  .where("least < most").drop("most"), f"{folder}/stretches")
+    return store(whole.union(stretches.join(least, ["left", "right"]).where("least < doc_id").select(
+        "doc_id", "start", (F.col("start") + length).alias("end"))), f"{folder}/repeats")
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column("text"))
@@ -156,16 +194,25 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    held = store(docs.mapInArrow(_triggers(length), "trigger long, doc_id long"),
-                 f"{new_run_dir(spark, 'passages')}/triggers")
-    shared = (held.groupBy("trigger").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("trigger"))
-    # Each text takes its own shared triggers along, so one pass finds all phrases at any size.
-    own = held.join(shared, "trigger").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers"))
-    phrases = docs.join(own, "doc_id").mapInArrow(
-        _phrases(length), "trigger long, doc_id long, first long, phrase binary")
-    found = (phrases.repartition("trigger").sortWithinPartitions("trigger", "doc_id")
-             .mapInArrow(_repeats(length), "doc_id long, start long, end long"))
+    folder = new_run_dir(spark, "passages")
+    held = store(docs.mapInArrow(_triggers(length), "trigger long, doc_id long"), f"{folder}/triggers")
+    shared = store(held.groupBy("trigger").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                               (F.count("*") > PHRASES_PER_GROUP).alias("common"))
+                   .where("low < high").select("trigger", "common"), f"{folder}/shared")
+
+    def phrases(triggers: DataFrame) -> DataFrame:
+        # Each text takes its own shared triggers along, so one pass finds all phrases at any size.
+        own = store(held.join(triggers, "trigger").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers")),
+                    f"{new_run_dir(spark, 'passages')}/own")
+        return docs.join(own, "doc_id").mapInArrow(
+            _phrases(length), "trigger long, doc_id long, first long, phrase binary")
+
+    # The common triggers are few; stored by themselves, their size lets Spark join them without a shuffle.
+    common = store(shared.where("common"), f"{folder}/common")
+    common = store(phrases(common).drop("trigger"), f"{folder}/phrases")
+    found = (phrases(shared.where("not common")).repartition("trigger").sortWithinPartitions("trigger", "doc_id")
+             .mapInArrow(_repeats(length), "doc_id long, start long, end long")
+             .union(_common_repeats(common, length)))
     spans = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     return docs.join(spans, "doc_id", "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

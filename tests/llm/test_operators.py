@@ -89,7 +89,20 @@ def test_near_duplicate_classes_equal_all_pairs(docs, rows, empty, width, percen
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_equal_a_dictionary_of_all_stretches(docs, rows, empty):
+@pytest.mark.parametrize("limit", [10_000, 5])
+def test_repeated_passages_equal_a_dictionary_of_all_stretches(docs, rows, empty, limit, monkeypatch):
+    compare = repeated_passages._repeats
+
+    def bounded(length):
+        def run(batches):
+            batches = list(batches)
+            phrases = Counter(t for b in batches for t in b.column("trigger").to_pylist())
+            assert max(phrases.values(), default=0) <= limit
+            yield from compare(length)(iter(batches))
+        return run
+
+    monkeypatch.setattr(repeated_passages, "PHRASES_PER_GROUP", limit, raising=False)
+    monkeypatch.setattr(repeated_passages, "_repeats", bounded)
     texts, seen = {i: (t or "").encode() for i, t, *_ in sorted(rows)}, {}
     for i, b in texts.items():
         for s in range(len(b) - 49):
