@@ -7,8 +7,8 @@ across ranges because the order is total), each range is numbered and summed
 locally, and the small per-range totals are turned into offsets.
 
 Running totals within a group (per tenant and day, say) are split the same
-way: the group is cut into ordered sub-buckets, each sub-bucket is summed by
-a window, and the sub-bucket totals give each one its starting offset.
+way: ranges may cut a group, and those that continue one start from what the
+earlier ranges held of it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrow.runtime import new_run_dir
+from fleetrow.sources.snapshots import write_snapshot
 
 _PID = "_scan_pid"
 _LOCAL = "_scan_local"
@@ -28,6 +29,21 @@ def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _ranged(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+    """Rows with their range and position in it, written once to the shared folder.
+
+    Range bounds come from a sample, and two plans over the same rows may sample differently;
+    all that follows reads the stored ranges instead.
+    """
+    ranged = (df.repartitionByRange(n, *order)
+              .sortWithinPartitions(*order)
+              .withColumn(_PID, F.spark_partition_id())
+              .withColumn(_LOCAL, F.monotonically_increasing_id()
+                          - F.shiftleft(F.col(_PID).cast("long"), 33)))
+    path = write_snapshot(ranged, new_run_dir(df.sparkSession, "ordered_scan"))
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
 def global_scan(df: DataFrame, order: Sequence[Column | str], *, index_col: str | None = "row_no",
                 start: int = 1, step: int = 1, sums: Sequence[str] = (),
                 sum_suffix: str = "_running", num_partitions: int | None = None) -> DataFrame:
@@ -42,21 +58,10 @@ def global_scan(df: DataFrame, order: Sequence[Column | str], *, index_col: str
     is the range index shifted left by 33 bits plus the row's position, so
     the position is a plain expression: no Python and no second shuffle.
     Running sums within a range use a window over the range id.
-
-    Range bounds come from a sample, and two plans over the same rows may sample
-    differently. The ranged rows are therefore written once to the shared folder, with
-    range and position as columns, and both the counts and the rows come from there.
     """
     n = num_partitions or _default_partitions(df)
     sum_cols = list(sums)
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_LOCAL, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PID).cast("long"), 33)))
-    path = new_run_dir(df.sparkSession, "ordered_scan")
-    ranged.write.parquet(path)
-    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
+    ranged = _ranged(df, order, n)
     local = ranged
     if sum_cols:
         within = (Window.partitionBy(_PID).orderBy(_LOCAL)
@@ -86,26 +91,21 @@ def global_scan(df: DataFrame, order: Sequence[Column | str], *, index_col: str
     return joined.select(*cols)
 
 
-def grouped_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                        value: str, out: str, sub_bucket: Column) -> DataFrame:
+def grouped_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                        value: str, out: str, num_partitions: int | None = None) -> DataFrame:
     """Running sum of ``value`` within each ``keys`` group, in ``order``.
 
-    ``sub_bucket`` must be non-decreasing in ``order`` (an hour of a day, say).
-    Each (group, sub-bucket) is summed by its own window, so a hot group is
-    spread over as many tasks as it has sub-buckets; the per-sub-bucket totals
-    (small) supply each sub-bucket's starting offset.
+    Rows are ranged by group and order together, so a large group spans as many ranges as its
+    share of the rows. Each range is summed by itself; only a group that began in an earlier
+    range needs an offset, which makes one offset per range at most. ``keys`` and ``order``
+    together must be a total order.
     """
     keys = list(keys)
-    b = "_sub_bucket"
-    with_b = df.withColumn(b, sub_bucket)
-    local_w = (Window.partitionBy(*keys, b).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = with_b.withColumn("_local_sum", F.sum(value).over(local_w))
-    totals = with_b.groupBy(*keys, b).agg(F.sum(value).alias("_bucket_sum"))
-    prior_w = (Window.partitionBy(*keys).orderBy(b)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, b, F.coalesce(F.sum("_bucket_sum").over(prior_w),
-                                                 F.lit(0)).alias("_offset"))
-    res = local.join(offsets, [*keys, b])
-    return res.withColumn(out, (F.col("_local_sum") + F.col("_offset")).cast("long")) \
-        .drop("_local_sum", "_offset", b)
+    ranged = _ranged(df, [*keys, *order], num_partitions or _default_partitions(df))
+    within = (Window.partitionBy(_PID, *keys).orderBy(_LOCAL)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(_PID, *keys).agg(F.sum(value).alias("_sum"))
+               .withColumn("_offset", F.sum("_sum").over(before)).where("_offset is not null").drop("_sum"))
+    return (ranged.withColumn(out, F.sum(value).over(within)).join(offsets, [_PID, *keys], "left")
+            .select(*df.columns, (F.col(out) + F.coalesce("_offset", F.lit(0))).cast("long").alias(out)))

@@ -6,13 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetrow.operators import placement as pl
 from fleetrow.operators.usage import distinct_requests
 from fleetrow.plans.common import load
 from fleetrow.runtime import new_run_dir
+from fleetrow.sources.file_tables import FILE, FileTable
+from fleetrow.sources.register import expire_snapshot, stored_snapshots
 from fleetrow.sources.snapshots import write_snapshot
-from fleetrow.sources.tables import table_path
+from fleetrow.sources.tables import declared_schema, table_path
 
 ERASE_TABLES = ["tenants", "tenant_rows", "row_edits", "requests", "sessions"]
 
@@ -20,28 +23,44 @@ ERASE_TABLES = ["tenants", "tenant_rows", "row_edits", "requests", "sessions"]
 def erase_tenants(spark: SparkSession, root: str) -> DataFrame:
     """Remove erased tenants' rows from five tables; report rows removed and kept per table.
 
-    New snapshots of all five tables are written without the erased rows.
-    The superseded input snapshots still hold them; their paths are listed
-    in ``expire`` beside the new snapshots for the retention job that owns
-    them (this job never deletes data it did not write).
+    New snapshots of all five tables are written, which rewrite only the files that hold
+    erased rows; their folder can be the ``root`` of other jobs and of the next erasure. Older
+    snapshots in the register that still hold rows of these tenants are expired. The given
+    tables themselves stay as they are.
     """
-    tables = {t: load(spark, root, t) for t in ERASE_TABLES}
-    plan = pl.erase_plan(tables)
+    tables = {t: FileTable.open(spark, table_path(root, t), declared_schema(t)) for t in ERASE_TABLES}
     run = new_run_dir(spark, "erase_tenants")
-    report = []
+    plan = pl.erase_plan({t: table.rows_and_files() for t, table in tables.items()})
+    touched, kept, report = {}, {}, []
+    for name, table in tables.items():
+        plan[name].where("_erase").groupBy(FILE).count().write.parquet(f"{run}/erased/{name}")
+        erased = spark.read.parquet(f"{run}/erased/{name}")
+        touched[name], kept[name] = table.split(erased)
+        removed = erased.agg(F.sum("count")).first()[0] or 0
+        report.append((name, removed, table.count() - removed))
+    # The touched files hold every row that decides what is erased.
+    plan = pl.erase_plan({t: table.read() for t, table in touched.items()})
     for name in ERASE_TABLES:
-        path = f"{run}/{name}"
         cluster = ["tenant_id", "number"] if name == "tenant_rows" else []
-        write_snapshot(plan[name].where(~F.col("_erase")).select(*tables[name].columns), path,
-                       cluster_by=cluster)
-        total = tables[name].count()
-        kept = spark.read.parquet(path).count()
-        report.append((name, total - kept, kept))
-    spark.createDataFrame([(table_path(root, t),) for t in ERASE_TABLES], "path string") \
-        .coalesce(1).write.json(f"{run}/expire")
+        kept[name].with_rows(plan[name].where("not _erase"), table_path(run, name), cluster)
+    expire_tenants(spark, pl.erased_tenant_ids(touched["tenants"].read()))
     return spark.createDataFrame(report, "table_name string, rows_removed bigint, rows_kept bigint")
 
 
+def expire_tenants(spark: SparkSession, tenants: DataFrame) -> list[str]:
+    """Expire every stored snapshot in the register that holds rows of ``tenants``; return their paths.
+
+    The search stops at a snapshot's first such row and reads only files whose tenant range fits.
+    """
+    expired = []
+    for path in stored_snapshots(spark):
+        held = FileTable.open(spark, path, StructType.fromDDL("tenant_id bigint")).rows_with(tenants, ["tenant_id"])
+        if not held.isEmpty():
+            expire_snapshot(spark, path, "holds rows of erased tenants")
+            expired.append(path)
+    return expired
+
+
 ERASE_TENANTS_SQL = """
 WITH e AS (SELECT DISTINCT tenant_id FROM tenants
            WHERE status = 'erasure_requested' AND tenant_id IS NOT NULL),
@@ -95,19 +114,17 @@ WHERE t.j <> s.jurisdiction
 def shard_route(spark: SparkSession, root: str) -> DataFrame:
     """Assign every row to its tenant's home shard; unmapped rows are set aside.
 
-    Mapped rows are written partitioned by target shard, unmapped rows to
-    their own folder, and unmapped tenants to a report.
+    Rows are routed and written once, partitioned by target shard with the unmapped ones in a
+    partition of their own. The returned routes and the report of unmapped tenants read that copy.
     """
     routed = pl.route_rows(load(spark, root, "tenant_rows"), load(spark, root, "tenants"),
                            load(spark, root, "shards"))
     run = new_run_dir(spark, "shard_route")
-    write_snapshot(routed.where(F.col("target_shard").isNotNull()).drop("moved"),
-                   f"{run}/by_target_shard", partition_by=["target_shard"],
+    write_snapshot(routed, f"{run}/by_target_shard", partition_by=["target_shard"],
                    cluster_by=["target_shard", "tenant_id", "number"])
-    write_snapshot(routed.where(F.col("target_shard").isNull()).drop("moved", "target_shard"),
-                   f"{run}/unmapped")
-    spark.read.parquet(f"{run}/unmapped").groupBy("tenant_id") \
-        .agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{run}/unmapped_tenants")
+    routed = spark.read.schema(routed.schema).parquet(f"{run}/by_target_shard")
+    write_snapshot(routed.where("target_shard is null").groupBy("tenant_id").agg(F.count("*").alias("rows")),
+                   f"{run}/unmapped_tenants")
     return routed.select("number", "tenant_id", F.col("shard_id").alias("stored_shard"),
                          "target_shard", "moved")
 
@@ -175,13 +192,6 @@ def compare_snapshots(champion: DataFrame, challenger: DataFrame, key: str = "nu
     return pl.snapshot_differences(champion, challenger, key)
 
 
-def compare_snapshot_paths(spark: SparkSession, champion_path: str, challenger_path: str,
-                           key: str = "number") -> DataFrame:
-    """Compare two stored snapshots of the shared table, e.g. a run and its rerun or restore."""
-    return compare_snapshots(spark.read.parquet(champion_path),
-                             spark.read.parquet(challenger_path), key)
-
-
 def erasure_snapshot_expiry(spark: SparkSession, root: str) -> DataFrame:
     """Stored snapshots that must expire because they hold rows of tenants erased since."""
     return pl.snapshots_to_expire(load(spark, root, "snapshots"), load(spark, root, "snapshot_rows"),

@@ -10,9 +10,9 @@ from fleetrow.operators import security as sec
 from fleetrow.operators.scans import global_scan
 from fleetrow.plans.common import load, snapshot
 from fleetrow.runtime import new_run_dir
-from fleetrow.sources.snapshots import (write_high_water, write_parts_manifest,
-                                        write_snapshot)
-from fleetrow.sources.tables import table_path
+from fleetrow.sources.file_tables import FileTable
+from fleetrow.sources.snapshots import write_snapshot
+from fleetrow.sources.tables import declared_schema, table_path
 
 
 def secured_row_count(spark: SparkSession, root: str) -> DataFrame:
@@ -185,44 +185,31 @@ def _new_row_versions(rows_high_water: int, new_rows: DataFrame, order) -> DataF
     return numbered.withColumn("version_bytes", version_to_bytes("version"))
 
 
-def _high_water(rows: DataFrame, edits: DataFrame | None = None) -> int:
-    hw = rows.agg(F.max("version")).collect()[0][0] or 0
-    if edits is not None:
-        hw = max(hw, edits.agg(F.max("read_version")).collect()[0][0] or 0)
-    return int(hw)
-
-
 def guarded_insert(spark: SparkSession, root: str) -> DataFrame:
     """Insert requested rows only for session batches that stay within their rights.
 
-    Inserted rows are appended to the shared table as a new snapshot (the
-    base files plus an appended part, listed in a manifest); a batch with a
-    violation writes nothing, and its violating edits are written as a report.
+    The new snapshot of the shared table lists the files of the old one and those of the
+    inserted rows. A batch with a violation writes nothing, and its violating edits are
+    written as a report.
     """
-    rows = load(spark, root, "tenant_rows")
+    table = FileTable.open(spark, table_path(root, "tenant_rows"), declared_schema("tenant_rows"))
     edits = load(spark, root, "row_edits")
     sessions = load(spark, root, "sessions")
     run = new_run_dir(spark, "guarded_insert")
     # Verdicts are stored once; every write below and the returned report read them.
-    sec.check_inserts(edits, sessions).write.parquet(f"{run}/verdicts")
+    write_snapshot(sec.check_inserts(edits, sessions), f"{run}/verdicts")
     checked = spark.read.parquet(f"{run}/verdicts")
-    checked.where(F.col("verdict") == "violation").select(
-        "edit_id", "shard_id", "session_id", "number", "tenant_id", "_s_tenant", "verdict") \
-        .write.parquet(f"{run}/violations")
+    write_snapshot(checked.where(F.col("verdict") == "violation").select(
+        "edit_id", "shard_id", "session_id", "number", "tenant_id", "_s_tenant", "verdict"), f"{run}/violations")
     accepted = checked.where(F.col("verdict") == "inserted").select(
         "number", "tenant_id", "shard_id", F.expr("uuid()").alias("row_guid"), "content",
         F.lit(None).cast("string").alias("status"), "amount",
         F.lit(None).cast("int").alias("c1"), F.lit(0).alias("c2"), "seq", "edit_id")
-    hw = _high_water(rows)
-    stamped = _new_row_versions(hw, accepted, ["seq", "edit_id"])
+    stamped = _new_row_versions(table.high_water or 0, accepted, ["seq", "edit_id"])
     appended = stamped.select(
         "number", "tenant_id", "shard_id", "row_guid", "content", "status", "amount", "c1",
         "c2", "version", "version_bytes", F.current_timestamp().alias("updated_at"))
-    write_snapshot(appended, f"{run}/tenant_rows_appended")
-    new_hw = spark.read.parquet(f"{run}/tenant_rows_appended").agg(F.max("version")).collect()[0][0]
-    write_parts_manifest(spark, f"{run}/tenant_rows",
-                         [table_path(root, "tenant_rows"), f"{run}/tenant_rows_appended"])
-    write_high_water(spark, f"{run}/tenant_rows", max(hw, new_hw or 0))
+    table.with_rows(appended, table_path(run, "tenant_rows"), ["tenant_id", "number"])
     return checked.select("edit_id", "shard_id", "session_id", "number", "verdict")
 
 
@@ -247,23 +234,25 @@ FROM v
 def guarded_update(spark: SparkSession, root: str) -> DataFrame:
     """Apply sessions' updates to rows they can see; block batches that would move a row out.
 
-    Updated rows of accepted batches get new versions above the high-water
-    mark and are written, with every other row unchanged, as a new snapshot.
+    Updated rows of accepted batches get new versions above the high-water mark. The new
+    snapshot shares all files of the old one that hold no updated row.
     """
-    rows = load(spark, root, "tenant_rows")
+    table = FileTable.open(spark, table_path(root, "tenant_rows"), declared_schema("tenant_rows"))
     edits = load(spark, root, "row_edits")
     sessions = load(spark, root, "sessions")
     run = new_run_dir(spark, "guarded_update")
     # Verdicts are stored once; every write below and the returned report read them.
-    sec.check_updates(edits, sessions, rows).write.parquet(f"{run}/verdicts")
+    edited = table.rows_with(edits.where("op = 'update'"), ["number"])
+    write_snapshot(sec.check_updates(edits, sessions, edited), f"{run}/verdicts")
     checked = spark.read.parquet(f"{run}/verdicts")
-    checked.where(F.col("verdict") == "violation").select(
-        "edit_id", "shard_id", "session_id", "number", "tenant_id", "verdict") \
-        .write.parquet(f"{run}/violations")
+    write_snapshot(checked.where(F.col("verdict") == "violation").select(
+        "edit_id", "shard_id", "session_id", "number", "tenant_id", "verdict"), f"{run}/violations")
     accepted = checked.where(F.col("verdict") == "updated").select(
         "edit_id", "seq", "number", "shard_id", F.col("tenant_id").alias("_e_tenant"),
         F.col("content").alias("_e_content"), F.col("amount").alias("_e_amount"),
         "_s_tenant", "_s_read_all")
+    touched, kept = table.split(table.rows_with(accepted, ["number", "shard_id"]))
+    rows = touched.read()
     # Per (number, shard, row tenant): the last accepted edit that can see those rows.
     placements = rows.select("number", "shard_id", "tenant_id").join(
         accepted.select("number", "shard_id").distinct(), ["number", "shard_id"],
@@ -280,16 +269,15 @@ def guarded_update(spark: SparkSession, root: str) -> DataFrame:
                        & rows["tenant_id"].eqNullSafe(F.col("_t")), "left")
     changed = marked.where(F.col("_edit").isNotNull())
     unchanged = marked.where(F.col("_edit").isNull()).select(*rows.columns)
-    hw = _high_water(rows)
     new_rows = changed.select(
         "number",
         F.coalesce("_edit._e_tenant", "tenant_id").alias("tenant_id"), "shard_id", "row_guid",
         F.coalesce("_edit._e_content", "content").alias("content"), "status",
         F.coalesce("_edit._e_amount", "amount").alias("amount"), "c1", "c2")
-    stamped = _new_row_versions(hw, new_rows, ["number", "row_guid"]).withColumn(
+    stamped = _new_row_versions(table.high_water or 0, new_rows, ["number", "row_guid"]).withColumn(
         "updated_at", F.current_timestamp())
-    result = unchanged.unionByName(stamped.select(*rows.columns))
-    write_snapshot(result, f"{run}/tenant_rows", cluster_by=["tenant_id", "number"])
+    kept.with_rows(unchanged.unionByName(stamped.select(*rows.columns)), table_path(run, "tenant_rows"),
+                   ["tenant_id", "number"])
     return checked.select("edit_id", "shard_id", "session_id", "number", "verdict")
 
 

@@ -10,18 +10,20 @@ folder whose name starts with ``_`` so table readers skip it.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from fleetrow.sources.register import record_snapshot
+from fleetrow.sources.small_files import path_exists, read_small_file, write_small_file
+
 HIGH_WATER_DIR = "_high_water"
-PARTS_DIR = "_parts"
 
 
 def write_snapshot(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
                    cluster_by: Sequence[str | Column] = (), num_partitions: int | None = None,
-                   compression: str | None = None, mode: str = "errorifexists") -> str:
+                   compression: str | None = None, mode: str = "errorifexists",
+                   register: bool = True) -> str:
     """Write ``df`` as Parquet at ``path``.
 
     ``cluster_by`` range-partitions on those keys and sorts within each file,
@@ -39,53 +41,11 @@ def write_snapshot(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if register and "tenant_id" in df.columns:
+        record_snapshot(df.sparkSession, path)
     return path
 
 
-def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a few bytes of metadata straight through the file system (no Spark job).
-
-    The text goes to a temporary name first and is renamed into place, so a
-    reader sees either the old file or the whole new one.
-    """
-    hpath, fs = _fs(spark, path)
-    tmp, _ = _fs(spark, f"{path}.tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
-
-
-def read_small_file(spark: SparkSession, path: str) -> str | None:
-    hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
 def write_high_water(spark: SparkSession, snapshot_path: str, value: int | None) -> None:
     """Keep the snapshot's high-water version beside it.
 
@@ -101,37 +61,6 @@ def read_high_water(spark: SparkSession, snapshot_path: str) -> int | None:
     return None if text is None else json.loads(text)["high_water"]
 
 
-def write_parts_manifest(spark: SparkSession, snapshot_path: str, parts: Sequence[str]) -> None:
-    """Record that a snapshot is the union of several Parquet folders (base + appended)."""
-    write_small_file(spark, f"{snapshot_path}/{PARTS_DIR}/parts.json",
-                     json.dumps({"parts": list(parts)}) + "\n")
-
-
-def read_parts(spark: SparkSession, snapshot_path: str, schema=None) -> DataFrame:
-    """Read a snapshot written with a parts manifest."""
-    parts = json.loads(read_small_file(spark, f"{snapshot_path}/{PARTS_DIR}/parts.json"))["parts"]
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*parts)
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process wrote earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    return path_exists(spark, f"{path}/_SUCCESS")

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetrow.sources.file_tables import FileTable, file_table_written
+from fleetrow.sources.register import check_not_expired
+
 # Declared column lists of every table, in stored order.
 TABLE_SCHEMAS: dict[str, str] = {
     "shards": "shard_id bigint, jurisdiction string, host_name string, "
@@ -76,13 +79,16 @@ def check_schema(actual: StructType, declared: StructType, what: str = "table")
 
 
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
-    """Read a table with its declared schema (no inference pass over the files).
+    """Read a table, plain or stored as a list of files, with its declared schema.
 
     With ``strict`` the stored Parquet schema is compared with the declared
     one first, and any difference raises SchemaMismatch.
     """
     path = table_path(root, name)
     schema = declared_schema(name)
+    if file_table_written(spark, path):
+        return FileTable.open(spark, path, schema).read()
+    check_not_expired(spark, path)
     if strict:
         check_schema(spark.read.parquet(path).schema, schema, path)
     return spark.read.schema(schema).parquet(path)

@@ -1,175 +1,59 @@
-"""Stream merges into snapshot tables: session rights and the shared table.
-
-Each micro-batch finds the files of the latest committed snapshot that hold
-the keys it changes, merges the batch into just those rows with the same
-operator the batch job uses, and writes them as new files. The snapshot for
-that batch id is a manifest of the untouched files plus the new ones,
-written last: a replayed batch id finds its manifest and skips, so a
-restart neither loses nor repeats a batch, and reading snapshots from files
-cuts the lineage.
+"""Stream merges into stored tables: session rights and the shared table.
+
+Each micro-batch is merged into the table that the one before it left, with the operator
+that the batch job uses, and rewrites only the files holding the keys it changes. The new
+table is committed under the batch's id, so a replayed batch finds it and skips: a restart
+neither loses nor repeats a batch, and reading tables from files cuts the lineage.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrow.operators.security import refresh_sessions
-from fleetrow.operators.versioning import high_water, merge_edit_batch
-from fleetrow.runtime import new_run_dir
-from fleetrow.sources.snapshots import (PARTS_DIR, committed, path_exists, read_high_water,
-                                        read_small_file, write_high_water,
-                                        write_parts_manifest, write_snapshot)
+from fleetrow.operators.versioning import apply_edits
+from fleetrow.sources.file_tables import FileTable, file_table_written
+from fleetrow.sources.small_files import folder_names
 from fleetrow.sources.tables import declared_schema
 
 SNAPSHOT_PREFIX = "snapshot-"
 
 
-def snapshot_path(folder: str, batch_id: int) -> str:
-    """Folder of the snapshot made by one micro-batch."""
-    return f"{folder}/{SNAPSHOT_PREFIX}{batch_id:012d}"
+def latest_table(spark: SparkSession, folder: str, initial_path: str, name: str,
+                 before: int | None = None) -> FileTable:
+    """The newest committed table (below batch id ``before``), or the initial one."""
+    batches = sorted((int(n[len(SNAPSHOT_PREFIX):]) for n in folder_names(spark, folder)
+                      if n.startswith(SNAPSHOT_PREFIX)), reverse=True)
+    paths = (snapshot_path(folder, b) for b in batches if before is None or b < before)
+    path = next((p for p in paths if file_table_written(spark, p)), initial_path)
+    return FileTable.open(spark, path, declared_schema(name))
 
 
-def manifest_written(spark: SparkSession, path: str) -> bool:
-    """True when a manifest-based snapshot at ``path`` was committed."""
-    return path_exists(spark, f"{path}/{PARTS_DIR}/parts.json")
-
+def snapshot_path(folder: str, batch_id: int) -> str:
+    """Folder of the table made by one micro-batch."""
+    return f"{folder}/{SNAPSHOT_PREFIX}{batch_id:012d}"
 
-def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None,
-                    done=committed) -> str | None:
-    """The newest committed snapshot folder (below batch id ``before``), if any.
 
-    ``done`` tells whether a snapshot folder was committed.
-    """
-    if not path_exists(spark, folder):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(SNAPSHOT_PREFIX):
-            bid = int(name[len(SNAPSHOT_PREFIX):])
-            if (before is None or bid < before) and done(spark, snapshot_path(folder, bid)):
-                ids.append(bid)
-    return snapshot_path(folder, max(ids)) if ids else None
+def merge_batches(spark: SparkSession, initial_path: str, folder: str, name: str,
+                  merge: Callable[[FileTable, DataFrame, str], FileTable]) -> Callable[[DataFrame, int], None]:
+    """Per-batch writer: ``merge`` the batch into the latest table unless that was done before."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = snapshot_path(folder, batch_id)
+        if not file_table_written(spark, target):
+            merge(latest_table(spark, folder, initial_path, name, batch_id), batch, target)
+    return write
 
 
-def session_merge_batch(spark: SparkSession, initial_path: str, folder: str):
-    """Per-batch writer: merge refresh events, rewriting only the files of refreshed sessions.
+def merge_sessions(table: FileTable, events: DataFrame, path: str) -> FileTable:
+    """Apply refresh events, rewriting only the files of refreshed sessions."""
+    refreshed = events.where(F.col("event_type") == F.lit("refresh"))
+    touched, kept = table.split(table.rows_with(refreshed, ["shard_id", "session_id"]))
+    return kept.with_rows(refresh_sessions(touched.read(), events), path, ["shard_id", "session_id"], register=False)
 
-    Like the edit merge, the new snapshot is a manifest of the untouched
-    files plus the rewritten ones, written last as the commit.
-    """
-    schema = declared_schema("sessions")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        target = snapshot_path(folder, batch_id)
-        if manifest_written(spark, target):
-            return
-        files = snapshot_files(spark, folder, initial_path, before=batch_id)
-        refreshed = batch.where(F.col("event_type") == F.lit("refresh"))
-        kept, rewritten = split_touched(spark, files, schema, refreshed,
-                                        ["shard_id", "session_id"])
-        merged = refresh_sessions(read_files(spark, rewritten, schema), batch)
-        write_snapshot(merged.select(*schema.fieldNames()), f"{target}/data", mode="overwrite",
-                       cluster_by=["shard_id", "session_id"])
-        write_parts_manifest(spark, target, kept + list_parquet_files(spark, f"{target}/data"))
-    return merge
-
-
-def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
-    """Qualified paths of the Parquet data files directly below ``folder`` or its subfolders."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.listFiles(hpath, True)
-    out = []
-    while found.hasNext():
-        status = found.next()
-        name = status.getPath().getName()
-        if name.endswith(".parquet") and not name.startswith(("_", ".")):
-            out.append(status.getPath().toString())
-    return sorted(out)
-
-
-def _same_path(path: str) -> str:
-    """One spelling per local or remote path (file:/a, file:///a and /a agree)."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    return path
-
-
-def snapshot_files(spark: SparkSession, folder: str, initial_path: str,
-                   before: int | None = None) -> list[str]:
-    """Data files of the newest committed edit snapshot (or of the initial table)."""
-    path = latest_snapshot(spark, folder, before, done=manifest_written)
-    if path is None:
-        return list_parquet_files(spark, initial_path)
-    return json.loads(read_small_file(spark, f"{path}/{PARTS_DIR}/parts.json"))["parts"]
-
-
-def read_files(spark: SparkSession, files: list[str], schema) -> DataFrame:
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*files)
-
-
-def split_touched(spark: SparkSession, files: list[str], schema, keys: DataFrame,
-                  key_cols: list[str]) -> tuple[list[str], list[str]]:
-    """(untouched, touched) data files: touched files hold a row with one of ``keys``.
-
-    A semi join on the key set, reading only the key columns and each row's
-    file name; the result is a list of file paths. The keys are stored first,
-    so that Spark knows their size and can spare the table a shuffle.
-    """
-    if not files:
-        return [], []
-    base = read_files(spark, files, schema)
-    wanted = keys.select(*key_cols).distinct()
-    path = new_run_dir(spark, "batch_keys")
-    wanted.write.parquet(path)
-    wanted = spark.read.schema(wanted.schema).parquet(path)
-    hits = base.select(*key_cols, F.col("_metadata.file_path").alias("_file")).join(
-        wanted, key_cols, "left_semi")
-    touched = {_same_path(r[0]) for r in hits.select("_file").distinct().collect()}
-    return ([f for f in files if _same_path(f) not in touched],
-            [f for f in files if _same_path(f) in touched])
-
-
-def edit_merge_batch(spark: SparkSession, initial_path: str, folder: str):
-    """Per-batch writer: apply the batch's edits, rewriting only the files they touch.
-
-    The files holding any row number named by the batch (updates, deletes
-    and inserts alike) are found with a semi join on the numbers; only their
-    rows are merged and rewritten. The new snapshot is a manifest of the
-    untouched files plus the rewritten ones, written last, so a batch is
-    committed exactly when its manifest exists and a replay skips it.
-    """
-    schema = declared_schema("tenant_rows")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        target = snapshot_path(folder, batch_id)
-        if manifest_written(spark, target):
-            return
-        previous = latest_snapshot(spark, folder, before=batch_id, done=manifest_written)
-        files = snapshot_files(spark, folder, initial_path, before=batch_id)
-        edits = batch.dropDuplicates()
-        marked = read_high_water(spark, previous) if previous else None
-        hw = marked if marked is not None else high_water(read_files(spark, files, schema))
-        token = edits.agg(F.max("read_version")).collect()[0][0]
-        hw = max(hw, int(token) if token is not None else 0)
-        kept, rewritten = split_touched(spark, files, schema, edits, ["number"])
-        table, report = merge_edit_batch(read_files(spark, rewritten, schema), edits, hw,
-                                         F.current_timestamp())
-        write_snapshot(report, f"{folder}_edit_status/batch_id={batch_id:012d}",
-                       mode="overwrite")
-        write_snapshot(table.select(*schema.fieldNames()), f"{target}/data", mode="overwrite",
-                       cluster_by=["tenant_id", "number"])
-        newest = spark.read.parquet(f"{target}/data").agg(F.max("version")).collect()[0][0]
-        write_high_water(spark, target, max(hw, newest or 0))
-        write_parts_manifest(spark, target, kept + list_parquet_files(spark, f"{target}/data"))
-    return merge
+def merge_edits(table: FileTable, edits: DataFrame, path: str) -> FileTable:
+    """Apply row edits, rewriting only the files of edited rows."""
+    return apply_edits(table, edits, path, register=False)

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from fleetrow.plans import placement, usage, versioning
+from fleetrow.sources.file_tables import FileTable
+from fleetrow.sources.tables import declared_schema, table_path
 from tests.support import data_root, duck
 
 SCALES = ["sf0.01", "odd"]
@@ -183,7 +185,8 @@ def test_edit_batch_matches_plain_merge(spark, scale, tmp_path):
     for r in merged.where(merged.version > int(high_water)).collect():
         assert int.from_bytes(r.version_bytes, "big", signed=True) == r.version
 
-    status = spark.read.parquet(f"{out}/edit_status").toPandas()
+    status = spark.read.parquet(*FileTable.open(
+        spark, table_path(out, "tenant_rows"), declared_schema("tenant_rows")).reports).toPandas()
     assert set(status.loc[status["status"] == "applied", "edit_id"]) == applied
 
     again = versioning.apply_edit_batch(spark, root, out=out).toPandas()
