@@ -3,9 +3,10 @@
 Two sets of high Jaccard similarity share an n-gram among the few rarest of each, their
 prefixes. Documents with equal sets are collapsed first, then those with identical
 prefixes and size. Groups that share a prefix n-gram are compared through one of their
-documents with a leader per n-gram; only groups that are still apart after that are
-expanded and compared member by member. Since the result is which documents hang
-together, nothing is lost by not comparing documents that already do.
+documents with a leader per n-gram; only what is still apart after that is expanded and
+compared member by member. Since the result is which documents hang together, nothing is
+lost by not comparing documents that already do. Parities of the sets travel with their
+n-grams and rule out nearly all other pairs, so that few whole sets have to be built.
 """
 
 from __future__ import annotations
@@ -24,9 +25,7 @@ from fleetrow.llm.textbytes import FOLDED, StretchHasher, documents, mix, owners
 from fleetrow.runtime import new_run_dir
 
 _SKETCH_BITS = 20
-_MAX_ROUNDS = 8
-_FEW_HEADS = 32
-_PAIRS_PER_ENTRY = 4
+_DRAWS = 4
 _PARITY_WORDS = 16
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -124,46 +123,28 @@ def _whole_sets(width: int):
     return run
 
 
-class _Join:
-    """The tables of one run, each written once to the shared folder."""
+def _may_be_similar(percent: int) -> F.Column:
+    """Sizes, places of the shared n-gram and parities of two sets still allow the similarity.
 
-    def __init__(self, spark: SparkSession, percent: int):
-        self.percent, self.run, self.made = percent, new_run_dir(spark, "jaccard"), 0
-        self.parities: DataFrame | None = None  # of all distinct sets: id, n, parities
-
-    def stored(self, rows: DataFrame) -> DataFrame:
-        self.made += 1
-        return store(rows, f"{self.run}/{self.made}")
-
-    def linked(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Those pairs (``a``, ``b``) whose sets are similar enough.
-
-        Parities rule out most others, so that few whole sets have to move.
-        """
-        for side in ("a", "b"):
-            pairs = pairs.join(self.parities.select(
-                F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parities").alias(f"parities_{side}")), side)
-        apart = F.expr("aggregate(zip_with(parities_a, parities_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
-        pairs = self.stored(pairs.where(apart * (100 + self.percent) <= (100 - self.percent) * (F.col("n_a") + F.col("n_b")))
-                            .select("a", "b"))
-        one = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a"))
-        two = sets.join(pairs.select(F.col("b").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b"))
-        shared = F.size(F.array_intersect("grams_a", "grams_b")) * (100 + self.percent)
-        return (pairs.join(one, "a").join(two, "b")
-                .where(shared >= self.percent * (F.size("grams_a") + F.size("grams_b"))).select("a", "b"))
-
-    def possible(self) -> F.Column:
-        """Sizes and places of a shared n-gram still allow the similarity: m against n, at ``at_m`` and ``at_n``."""
-        rest = F.least(F.col("m") - F.col("at_m"), F.col("n") - F.col("at_n"))
-        return ((100 * F.least("m", "n") >= self.percent * F.greatest("m", "n"))
-                & (rest * (100 + self.percent) >= self.percent * (F.col("m") + F.col("n"))))
+    One set has n n-grams and this one at place ``at``, the other m and ``at_m``.
+    """
+    apart = " + ".join(f"bit_count(parities[{i}] ^ parities_m[{i}])" for i in range(_PARITY_WORDS))
+    return F.expr(f"""
+        100 * least(m, n) >= {percent} * greatest(m, n)
+        and least(m - at_m, n - at) * {100 + percent} >= {percent} * (m + n)
+        and ({apart}) * {100 + percent} <= {100 - percent} * (m + n)""")
 
 
-def _with_component(entries: DataFrame, components: DataFrame | None) -> DataFrame:
-    if components is None:
-        return entries.withColumn("component", F.col("id"))
-    return (entries.join(components, "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
+def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int, path: str) -> DataFrame:
+    """Those pairs (``a``, ``b``) whose whole sets are similar enough; only sets of documents in a pair are built."""
+    pairs = store(pairs.distinct(), f"{path}/pairs")
+    wanted = store(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), f"{path}/wanted")
+    sets = store(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets(width), "doc_id long, grams array<long>")
+                 .dropDuplicates(["doc_id"]), f"{path}/sets")
+    one, two = (sets.select(F.col("doc_id").alias(c), F.col("grams").alias(f"grams_{c}")) for c in ("a", "b"))
+    shared = F.size(F.array_intersect("grams_a", "grams_b")) * (100 + percent)
+    return store(pairs.join(one, "a").join(two, "b")
+                 .where(shared >= percent * (F.size("grams_a") + F.size("grams_b"))).select("a", "b"), f"{path}/links")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -177,90 +158,58 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` of the
     class. A repeated row is repeated in the result. Rows without ``doc_id`` are left out.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "jaccard")
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    join = _Join(spark, percent)
     frequency = collect_counts(docs.select("text").mapInArrow(_frequencies(width), COUNTS), 1 << _SKETCH_BITS)
     shared = spark.sparkContext.broadcast(frequency.get("", np.zeros(1 << _SKETCH_BITS, np.int64)).astype(np.uint32))
-    every = join.stored(docs.mapInArrow(_prefixes(shared, width, percent),
-                                        "doc_id long, n long, key long, key2 long, parities array<long>, prefix array<long>"))
-
-    # Equal sets become one, then equal sizes and prefixes one group, named by its smallest id.
-    distinct = (every.where("n > 0").groupBy("key", "key2", "n")
-                .agg(F.min("doc_id").alias("id"), F.first("parities").alias("parities"), F.first("prefix").alias("prefix")))
-    distinct = join.stored(distinct)
-    join.parities = distinct.select("id", "n", "parities")
-    groups = join.stored(distinct.groupBy("n", "prefix").agg(F.min("id").alias("head"), F.count("*").alias("members")))
-    entries = groups.select("head", "n", F.posexplode("prefix").alias("at", "gram"))
-    common = entries.groupBy("gram").agg(F.count("*").alias("heads")).where("heads > 1")
-    several = groups.where("members > 1")
-    members = join.stored(distinct.join(several.select("n", "prefix", "head"), ["n", "prefix"])
-                          .select("id", "head", "n", "prefix"))
-    entries = join.stored(entries.join(common, "gram").withColumnRenamed("head", "id"))
-
-    # The whole sets of all that may be compared: those with a partner of fitting size and
-    # place, and all that share an n-gram with many. The texts move by id at any size of that list.
-    rare = entries.where(F.col("heads") <= _FEW_HEADS)
-    partners = rare.select("gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("at_m"))
-    needed = join.stored(
-        rare.withColumnRenamed("at", "at_n").join(partners, "gram").where("id <> b").where(join.possible()).select("id")
-        .union(entries.where(F.col("heads") > _FEW_HEADS).select("id")).union(members.select("id"))
-        .distinct().withColumnRenamed("id", "doc_id"))
-    entries = entries.drop("heads")
-    sets = join.stored(docs.join(needed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                       .mapInArrow(_whole_sets(width), "doc_id long, grams array<long>"))
-
-    # Members that are not linked with their group's head leave it and stand for themselves.
-    inside = join.stored(join.linked(members.where("id <> head").select(
-        F.col("id").alias("a"), F.col("head").alias("b")), sets))
-    alone = members.where("id <> head").join(inside, F.col("id") == F.col("a"), "left_anti")
-    if not alone.isEmpty():
-        apart = alone.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
-        heads = (members.where("id = head").join(alone.select("head").distinct(), "head", "left_semi")
-                 .select("id", "n", F.posexplode("prefix").alias("at", "gram")))
-        entries = join.stored(entries.unionByName(apart).unionByName(heads).distinct())
-
-    # Leaders: every group is compared with one other per n-gram and size class, and again
-    # with other leaders, until few enough groups are apart to compare all that remain.
-    links, components = inside, None
+    every = store(docs.mapInArrow(_prefixes(shared, width, percent),
+                                  "doc_id long, n long, key long, key2 long, parities array<long>, prefix array<long>"),
+                  f"{folder}/every")
+
+    # Equal sets become one, then equal sizes and prefixes one group, headed by its smallest id.
+    distinct = store(every.where("n > 0").groupBy("key", "key2", "n").agg(
+        F.min("doc_id").alias("id"), F.first("parities").alias("parities"), F.first("prefix").alias("prefix")),
+        f"{folder}/distinct")
+    grouped = distinct.select("id", F.xxhash64("n", "prefix").alias("group"))
+    heads = grouped.groupBy("group").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1")
+    members = store(grouped.join(heads, "group").where("id <> head").select("id", "head"), f"{folder}/members")
+
+    # Prefix n-grams that several sets have. Two sets of like size that alone share one meet below.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)) if percent < 100 else F.col("n")
-    few = _PAIRS_PER_ENTRY * entries.count()
-    for turn in range(_MAX_ROUNDS + 1):
-        placed = _with_component(entries, components)
-        largest = (placed.groupBy("gram", "component").agg(F.count("*").alias("size")).groupBy("gram")
-                   .agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
-                        F.max("size").alias("most"), F.sum("size").alias("all"))).where("all > most")
-        largest = join.stored(largest)
-        if turn == _MAX_ROUNDS or (largest.agg(F.sum(F.expr("(all - most) * all"))).first()[0] or 0) <= few:
-            break
-        placed = placed.join(largest.select("gram"), "gram").withColumn("band", band)
-        leaders = placed.groupBy("gram", "band").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), F.col("id").alias("b"), F.col("n").alias("m"),
-                           F.col("at").alias("at_m"), F.col("component").alias("other"))).alias("leader"))
-        pairs = (placed.join(leaders.select("gram", "band", "leader.*"), ["gram", "band"])
-                 .withColumnRenamed("at", "at_n").where("component <> other").where(join.possible())
-                 .select(F.col("id").alias("a"), "b").distinct())
-        links = links.union(join.stored(join.linked(pairs, sets)))
-        components = connected_components(links)
-
-    # Whatever still shares an n-gram across classes is expanded and compared in full:
-    # everything outside an n-gram's largest class against all the others.
-    placed = placed.join(largest.select("gram", "largest"), "gram")
-    minor = placed.where("component <> largest").select(
-        "gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("at_m"), F.col("component").alias("other"))
-    pairs = (placed.withColumnRenamed("at", "at_n").join(minor, "gram")
-             .where("component <> other and (component = largest or id < b)").where(join.possible())
-             .select(F.col("id").alias("a"), "b").distinct())
-    held = inside.select(F.col("a").alias("member"), F.col("b").alias("head"))
-    for side in ("a", "b"):
-        more = pairs.join(held, F.col(side) == F.col("head"))
-        pairs = pairs.union(more.select(*[F.col("member").alias(c) if c == side else F.col(c) for c in ("a", "b")]))
-    links = links.union(join.stored(join.linked(pairs, sets)))
-
-    components = connected_components(links)
-    classes = (distinct.drop("prefix", "n", "parities").join(components, "id", "left")
+    entries = distinct.select("id", "n", F.posexplode("prefix").alias("at", "gram")).withColumn("band", band)
+    common = (entries.groupBy("gram").agg(F.count("*").alias("held"), F.min("band").alias("low"), F.max("band").alias("high"))
+              .where("held > 1").select("gram", F.expr("held = 2 and low = high").alias("settled")))
+    entries = store(entries.join(common, "gram"), f"{folder}/entries")
+    parities = distinct.select("id", "parities")
+
+    # Every group is compared with leaders: one set for each n-gram and size class, drawn so that
+    # the same few sets lead all n-grams of a large class.
+    groups = entries.join(members, "id", "left_anti").join(parities, "id")
+    leaders = groups.groupBy("gram", "band").agg(F.min(F.struct(
+        F.xxhash64("id", F.expr(f"pmod(gram, {_DRAWS})")).alias("draw"), F.col("id").alias("b"), F.col("n").alias("m"),
+        F.col("at").alias("at_m"), F.col("parities").alias("parities_m"))).alias("leader"))
+    pairs = groups.join(leaders.select("gram", "band", "leader.*"), ["gram", "band"]).where("id <> b") \
+        .where(_may_be_similar(percent)).select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
+    links = _similar(docs, pairs.union(members), width, percent, f"{folder}/leaders")
+
+    # Only what still shares an n-gram across classes is expanded and compared in full: all sets
+    # outside an n-gram's largest class with all the others.
+    placed = store(entries.where("not settled").join(connected_components(links), "id", "left")
+                   .select("gram", "id", "n", "at", F.coalesce("component", "id").alias("class")), f"{folder}/placed")
+    largest = (placed.groupBy("gram", "class").agg(F.count("*").alias("size")).groupBy("gram")
+               .agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count("*").alias("classes"))
+               .where("classes > 1").drop("classes"))
+    placed = placed.join(largest, "gram").join(parities, "id")
+    minor = placed.where("class <> largest").select(
+        "gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("at_m"),
+        F.col("parities").alias("parities_m"), F.col("class").alias("other"))
+    pairs = (placed.join(minor, "gram").where("class <> other and (class = largest or id > b)")
+             .where(_may_be_similar(percent)).select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")))
+    links = links.union(_similar(docs, pairs, width, percent, f"{folder}/rest"))
+
+    classes = (distinct.select("key", "key2", "id").join(connected_components(links), "id", "left")
                .select("key", "key2", F.coalesce("component", "id").alias("component")))
-    return (every.drop("prefix", "parities").join(classes, ["key", "key2"], "left").select(
+    return (every.select("doc_id", "n", "key", "key2").join(classes, ["key", "key2"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")))
 

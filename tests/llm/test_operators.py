@@ -71,10 +71,17 @@ def test_shared_lines_stay_in_the_last_document_only(docs, rows, empty):
 
 
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
-def test_near_duplicate_classes_equal_all_pairs(docs, rows, empty, width, percent, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_PAIRS_PER_ENTRY", 0 if width == 5 else 4)  # with and without leaders
+def test_near_duplicate_classes_equal_all_pairs(spark, docs, rows, empty, width, percent):
+    rng = random.Random(7)
+    base = sentence(rng, 200).split()
+    near = [(1000 + i, base.copy()) for i in range(60)]  # copies on both sides of the threshold
+    for i, words in near:
+        for k in rng.sample(range(200), rng.randint(1, 8)):
+            words[k] = f"w{rng.randint(0, 3)}"
+    near = [(i, " ".join(words)) for i, words in near]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(near, "doc_id long, text string"))
     sets = {}
-    for i, text, *_ in rows:
+    for i, text, *_ in rows + near:
         words = re.findall(r"[^\x20\x09-\x0D]+", fold(text or ""))
         sets[i] = {tuple(words[k:k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
     component = {i: i for i in sets}
