@@ -48,8 +48,11 @@ def closest(item: str, text: str) -> int:
 
 
 class _Finder:
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(key, text, int(len(text) * error_rate)) for key, text in items]
+    """Finds items in texts that have a space at both ends; short ones only as whole words without edits."""
+
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+        self.items = [(key, text, int(len(text) * error_rate)) if len(text) >= min_chars else (key, f" {text} ", 0)
+                      for key, text in items]
         pieces = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -82,39 +85,42 @@ class _Finder:
                 yield key, best
 
 
-def _search(shared, error_rate: float):
+def _search(shared, error_rate: float, min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = _Finder(shared.value, error_rate)
+        find = _Finder(shared.value, error_rate, min_chars)
+        lengths = {key: len(text) for key, text in shared.value}
         for batch in slices(batches):
             hits = [(i, *hit) for i, text in enumerate(batch.column("text").to_pylist())
-                    for hit in find(normalised(text))]
+                    for hit in find(f" {normalised(text)} ")]
             row, item, distance = zip(*hits) if hits else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, pa.int64()),
-                 pa.array(distance, pa.int32())], ["doc_id", "item_id", "distance"])
+                 pa.array(distance, pa.int32()), pa.array([lengths[i] for i in item], pa.int32())],
+                ["doc_id", "item_id", "distance", "item_chars"])
     return run
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05,
                          min_chars: int = 40) -> DataFrame:
-    """Pairs of a document and a benchmark item that it holds: ``doc_id``, ``item_id``, ``distance``.
+    """Pairs of a document and a benchmark item that it holds: ``doc_id``, ``item_id``, ``distance``, ``item_chars``.
 
     Both sides are compared as lower-case words with single spaces. An item matches
     where its edit distance to a part of the document is at most ``error_rate`` of
-    its length. Items under ``min_chars`` characters, null ones among them, say too
-    little to accuse a document and match nothing. ``items`` (``item_id``, ``text``)
+    its length. Items under ``min_chars`` characters match only as whole words without
+    edits; ``item_chars``, the length of the item, tells how much a match says. Items
+    without words match nothing. ``items`` (``item_id``, ``text``)
     are searched in blocks of ``ITEMS_PER_PASS``, one pass over ``docs`` each.
     Repeated items count once; a repeated document row gives its pairs again. Rows
     without ``doc_id`` or ``item_id`` are left out.
     """
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, item_id long, distance int"
+    schema = f"doc_id {kind}, item_id long, distance int, item_chars int"
     context, found = docs.sparkSession.sparkContext, docs.sparkSession.createDataFrame([], schema)
     for block in row_blocks(items.where("item_id is not null").select("item_id", "text").distinct(), ITEMS_PER_PASS):
-        texts = [(key, text) for key, text in ((r[0], normalised(r[1])) for r in block) if len(text) >= min_chars]
+        texts = [(key, text) for key, text in ((r[0], normalised(r[1])) for r in block) if text]
         if texts:
-            found = found.union(docs.mapInArrow(_search(context.broadcast(texts), error_rate), schema))
+            found = found.union(docs.mapInArrow(_search(context.broadcast(texts), error_rate, min_chars), schema))
     return found
 
 

@@ -116,8 +116,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, seed
     """The ``k`` vectors nearest to each query by Euclidean distance, its own row excepted.
 
     Both sides have ``vec_id`` and ``embedding``. Vectors that are null or all zero, or
-    hold null or non-finite components, take no part, nor do those whose length differs
-    from the first query's. Queries go out in blocks of ``QUERIES_PER_PASS``, one pass over
+    hold null or non-finite components, take no part, nor do those whose length is not the
+    commonest. Queries go out in blocks of ``QUERIES_PER_PASS``, one pass over
     all vectors each, so what a task holds does not grow with the table. Equal distances
     are ordered by ``vec_id``; a repeated row is a candidate of its own.
 
@@ -127,12 +127,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, seed
     spark = vectors.sparkSession
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
     schema = "query_id long, vec_id long, score double"
-    found, lines = spark.createDataFrame([], schema), None
-    queries = queries.where("vec_id is not null and size(embedding) > 0").select(
+    found = spark.createDataFrame([], schema)
+    length = (vectors.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
+              .orderBy(F.desc("count"), F.desc("length")).first())
+    lines = np.random.default_rng(seed).standard_normal((length[0] if length else 1, _LINES))
+    queries = queries.where("vec_id is not null").where(F.size("embedding") == len(lines)).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).dropDuplicates(["vec_id"])
     for block in row_blocks(queries, QUERIES_PER_PASS):
-        if lines is None:
-            lines = np.random.default_rng(seed).standard_normal((len(block[0][1]), _LINES))
         rows = pa.RecordBatch.from_arrays([pa.array([r[0] for r in block], pa.int64()),
                                            pa.array([r[1] for r in block], pa.list_(pa.float64()))],
                                           ["vec_id", "embedding"])

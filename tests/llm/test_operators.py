@@ -161,10 +161,13 @@ def test_benchmark_items_are_found_with_edits(spark, docs, empty):
     near = item[:30] + "zz" + item[31:90] + item[91:]
     more = spark.createDataFrame([(900, f"so {near}, then", None, None, None, None),
                                   (901, item.upper(), None, None, None, None)], SCHEMA)
-    items = spark.createDataFrame([(1, item), (2, None), (3, "short"), (None, item)], "item_id long, text string")
-    found = {(r.doc_id, r.item_id): r.distance for r in
+    more = more.union(spark.createDataFrame([(902, "What is Shortest?", None, None, None, None),
+                                             (903, "what is shortestway", None, None, None, None)], SCHEMA))
+    items = spark.createDataFrame([(1, item), (2, None), (3, "what is shortest"), (4, " ?"), (None, item)],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.distance, r.item_chars) for r in
              decontaminate.find_benchmark_items(docs.union(more), items).collect()}
-    assert found == {(900, 1): 3, (901, 1): 0}
+    assert found == {(900, 1): (3, len(item)), (901, 1): (0, len(item)), (902, 3): (0, 16)}
     assert decontaminate.find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
@@ -185,7 +188,7 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     x = (rng.standard_normal((12, 16))[rng.integers(0, 12, 600)] + 0.3 * rng.standard_normal((600, 16))).astype("f4")
     x[100:140] = x[0]
     data = [(i, v.tolist()) for i, v in enumerate(x)] + [(700, None), (701, [0.0] * 16), (702, [float("nan")] * 16),
-                                                         (703, [None] * 16), (800, [1.0])]
+                                                         (703, [None] * 16), (800, [1.0]), (-50, [1.0])]
     vectors = spark.createDataFrame(data, "vec_id long, embedding array<float>").repartition(4)
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).collect()
     hits = 0
