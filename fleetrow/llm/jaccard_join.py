@@ -25,13 +25,17 @@ from fleetrow.llm.textbytes import FOLDED, StretchHasher, documents, mix, owners
 from fleetrow.runtime import new_run_dir
 
 _SKETCH_BITS = 20
+_WORD_BITS = 18
 _DRAWS = 4
-_PARITY_WORDS = 16
+_PARITY_WORDS = 8
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
-def _word_grams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word n-grams of each text as hashes, in the order of the texts."""
+def _word_grams(texts: pa.Array, width: int, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The word n-grams of each text as hashes, in the order of the texts, each with its words' sum of ``weights``.
+
+    Without weights the words' own hashes come instead.
+    """
     data, offsets = text_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -39,42 +43,64 @@ def _word_grams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     start = np.flatnonzero(word & (cut[:-1] | np.concatenate([[True], ~word[:-1]])))
     end = np.flatnonzero(word & (cut[1:] | np.concatenate([~word[1:], [True]]))) + 1
     doc, words = owners(offsets, start), StretchHasher(data, FOLDED)(start, end)
-    total, size = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
+    weight = None if weights is None else weights[_place(words, _WORD_BITS)]
+    total, size, sums = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
     for j in range(min(width, len(words))):
         same = np.flatnonzero(doc[j:] == doc[:len(doc) - j])
         total[same] += words[same + j] * np.uint64(2 * 0x3C6EF372FE94F82B * (j + 1) + 1 & (1 << 64) - 1)
         size[same] += np.uint64(1)
+        if weight is not None:
+            sums[same] += weight[same + j]
     first = np.ones(len(doc), bool)
     first[1:] = doc[1:] != doc[:-1]
     whole = (size == width) | first  # a short text is one n-gram of all its words
-    return doc[whole], mix(total[whole] + size[whole])
+    return doc[whole], mix(total[whole] + size[whole]), words if weight is None else sums[whole]
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct word n-grams of each text as hashes, sorted by text and hash."""
-    doc, shingle = _word_grams(texts, width)
+def _shingles(texts: pa.Array, width: int, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct word n-grams of each text as hashes, sorted by text and hash, with their weights."""
+    doc, shingle, weight = _word_grams(texts, width, weights)
     order = np.argsort(shingle)
     # numbers of 16 bits are sorted in linear time
     order = order[np.argsort(doc[order].astype(np.uint16 if len(texts) <= 1 << 16 else np.int64), kind="stable")]
-    doc, shingle = doc[order], shingle[order]
+    doc, shingle, weight = doc[order], shingle[order], weight[order]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1])
-    return doc[new], shingle[new]
+    return doc[new], shingle[new], weight[new]
 
 
-def _place(shingle: np.ndarray) -> np.ndarray:
-    return (shingle >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)
+def _place(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _frequencies(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _SKETCH_BITS, np.int64)
+        totals = {name: np.zeros(1 << _SKETCH_BITS, np.int64) for name in ("grams", "words")}
         for batch in slices(batches):
-            total += np.bincount(_place(_word_grams(batch.column("text"), width)[1]), minlength=len(total))
-        yield from count_rows({"": total})
+            _, grams, words = _word_grams(batch.column("text"), width)
+            for name, hashes, bits in (("grams", grams, _SKETCH_BITS), ("words", words, _WORD_BITS)):
+                totals[name][:1 << bits] += np.bincount(_place(hashes, bits), minlength=1 << bits)
+        yield from count_rows(totals)
     return run
 
 
+class _Order:
+    """How common n-grams are: by their words, and far above those by their own count if it stands out.
+
+    Hashes of most n-grams share a counter with many others, so a counter only tells the
+    n-grams of passages that a good part of all documents have. What words make likely in any
+    text is told by how common these are, at every size of the corpus.
+    """
+
+    def __init__(self, counts: dict[str, np.ndarray]):
+        words, grams = (counts.get(name, np.zeros(1 << _SKETCH_BITS, np.int64)) for name in ("words", "grams"))
+        self.words = np.rint(64 * np.log2(words[:1 << _WORD_BITS] + 1)).astype(np.int64)
+        self.grams = np.where(grams > 4 * grams.mean(), np.rint(64 * np.log2(grams + 1)) + (1 << 20), 0).astype(np.int64)
+
+    def __call__(self, shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return np.maximum(self.grams[_place(shingle, _SKETCH_BITS)], np.minimum(weight, (1 << 20) - 1))
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
                                     pa.array(signed(values)))
@@ -94,16 +120,16 @@ def _parities(doc: np.ndarray, shingle: np.ndarray, rows: int) -> pa.ListArray:
 def _prefixes(shared, width: int, percent: int):
     """Per text: size, two digests and the parities of its set, and its rarest n-grams in the common order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = shared.value
+        common: _Order = shared.value
         for batch in slices(batches):
-            doc, shingle = _shingles(batch.column("text"), width)
+            doc, shingle, weight = _shingles(batch.column("text"), width, common.words)
             n = np.bincount(doc, minlength=batch.num_rows)
             ends = np.concatenate([[0], np.cumsum(n)])
             digests = []
             for salt in (1, 2):
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingle + np.uint64(salt)))])
                 digests.append(pa.array(signed(sums[ends[1:]] - sums[ends[:-1]])))
-            order = np.argsort(doc << 32 | frequency[_place(shingle)].astype(np.int64), kind="stable")
+            order = np.argsort(doc << 32 | common(shingle, weight), kind="stable")
             length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
             rank = np.arange(len(doc)) - ends[doc]
             yield pa.RecordBatch.from_arrays(
@@ -116,7 +142,7 @@ def _prefixes(shared, width: int, percent: int):
 def _whole_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            doc, shingle = _shingles(batch.column("text"), width)
+            doc, shingle, _ = _shingles(batch.column("text"), width, np.zeros(1 << _WORD_BITS, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), _lists(shingle, np.bincount(doc, minlength=batch.num_rows))],
                 ["doc_id", "grams"])
@@ -161,7 +187,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "jaccard")
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     frequency = collect_counts(docs.select("text").mapInArrow(_frequencies(width), COUNTS), 1 << _SKETCH_BITS)
-    shared = spark.sparkContext.broadcast(frequency.get("", np.zeros(1 << _SKETCH_BITS, np.int64)).astype(np.uint32))
+    shared = spark.sparkContext.broadcast(_Order(frequency))
     every = store(docs.mapInArrow(_prefixes(shared, width, percent),
                                   "doc_id long, n long, key long, key2 long, parities array<long>, prefix array<long>"),
                   f"{folder}/every")
