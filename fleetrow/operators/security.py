@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetrow.functions.columns import any_flag, first_non_null_flag, utc_day
+from fleetrow.functions.columns import any_flag, first_non_null_flag, utc_day, null_default
 from fleetrow.operators.scans import global_scan
 from fleetrow.operators.usage import distinct_requests
 
@@ -289,7 +289,7 @@ def check_inserts(edits: DataFrame, sessions: DataFrame) -> DataFrame:
     """Insert edits with their session's rights and a verdict: inserted, blocked or violation."""
     inserts = edits.where(F.col("op") == F.lit("insert")).dropDuplicates(["edit_id"])
     rights = sessions.select(*SESSION_KEY, F.col("tenant_id").alias("_s_tenant"),
-                             F.coalesce("read_all", F.lit(False)).alias("_s_read_all"),
+                             null_default("read_all", False, "boolean").alias("_s_read_all"),
                              F.lit(True).alias("_s_exists"))
     j = inserts.join(rights, SESSION_KEY, "left")
     violates = (F.col("_s_exists").isNull()
@@ -310,7 +310,7 @@ def check_updates(edits: DataFrame, sessions: DataFrame, rows: DataFrame) -> Dat
     """
     updates = edits.where(F.col("op") == F.lit("update")).dropDuplicates(["edit_id"])
     rights = sessions.select(*SESSION_KEY, F.col("tenant_id").alias("_s_tenant"),
-                             F.coalesce("read_all", F.lit(False)).alias("_s_read_all"),
+                             null_default("read_all", False, "boolean").alias("_s_read_all"),
                              F.lit(True).alias("_s_exists"))
     j = updates.join(rights, SESSION_KEY, "left")
     targets = updates.select("number", "shard_id").distinct()

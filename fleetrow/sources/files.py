@@ -9,6 +9,9 @@ through the driver.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +34,14 @@ def read_text_tree(spark: SparkSession, root: str, suffix: str = ".html",
     hidden and never lists them.
     """
     base = root.rstrip("/")
-    # Content is decoded as UTF-8. Spark's file sources give an empty file no
-    # input split, so empty files (which hold nothing to rewrite) yield no row.
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
           .option("pathGlobFilter", case_blind_glob(suffix)).load(base))
-    full = F.col("path")
-    # Paths come back as URIs (file:/..., s3a://...); cut everything up to the root.
-    rel = F.regexp_extract(full, "^.*?" + _root_pattern(base) + "/(.*)$", 1)
-    out = df.select(rel.alias("path"), F.decode("content", "UTF-8").alias("text"))
+    # Paths come as URIs (file:/..., s3a://...); cut everything up to the root.
+    rel = F.regexp_extract("path", "^.*?" + _root_pattern(base) + "/(.*)$", 1).alias("path")
+    out = df.select(rel, F.decode("content", "UTF-8").alias("text"))
+    # Spark lists empty files but reads none of them, so their rows come from the listing.
+    listed = spark.createDataFrame([(unquote(p),) for p in df.inputFiles()], "path string").select(rel)
+    out = out.union(listed.join(df.select(rel), "path", "left_anti").select("path", F.lit("")))
     return out.where(~F.concat(F.lit("/"), F.col("path")).contains(f"/{skip_folder}/"))
 
 
@@ -53,6 +56,9 @@ def write_text_files(df: DataFrame, root: str, path_col: str = "path",
                      text_col: str = "text") -> DataFrame:
     """Write each row's text to ``<root>/<path>`` (UTF-8) and return (path, bytes written).
 
+    A file is written under a hidden name and then moved, so that a stopped task leaves the
+    old file whole.
+
     The writes run inside the tasks that hold the rows; the returned
     DataFrame must be acted on (counted or stored) for them to happen.
     """
@@ -71,10 +77,13 @@ def write_text_files(df: DataFrame, root: str, path_col: str = "path",
             sizes = []
             for rel, text in zip(pdf[path_col], pdf[text_col]):
                 target = f"{prefix}/{rel}"
-                fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                folder, name = target.rsplit("/", 1)
+                fs.create_dir(folder, recursive=True)
                 data = (text or "").encode("utf-8")
-                with fs.open_output_stream(target) as out:
+                hidden = f"{folder}/.{name}.{uuid.uuid4().hex[:8]}"
+                with fs.open_output_stream(hidden) as out:
                     out.write(data)
+                fs.move(hidden, target)
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf[path_col], "bytes_written": sizes})
 
