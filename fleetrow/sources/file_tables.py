@@ -60,12 +60,13 @@ class FileTable:
         return table
 
     @classmethod
-    def create(cls, rows: DataFrame, path: str, cluster_by: Sequence[str], register: bool = True) -> FileTable:
+    def create(cls, rows: DataFrame, path: str, cluster_by: Sequence[str], high_water: int | None = None,
+               register: bool = True) -> FileTable:
         """Store ``rows`` as a new table at ``path``."""
         spark = rows.sparkSession
         return cls(spark, rows.schema, cls._listed(
             spark.createDataFrame([], rows.schema).withColumn("_metadata", F.struct(F.lit("").alias("file_path"))))
-        ).with_rows(rows, path, cluster_by, register=register)
+        ).with_rows(rows, path, cluster_by, high_water, register=register)
 
     @staticmethod
     def _listed(rows: DataFrame) -> DataFrame:

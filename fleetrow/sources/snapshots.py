@@ -3,21 +3,17 @@
 Parquet tables cannot be updated in place, so a job validates first, then
 writes a complete new snapshot (or an appended part) to a folder it has never
 written before. Reading the snapshot back also cuts the lineage of the plan
-that produced it. A snapshot may carry a high-water version in a small side
-folder whose name starts with ``_`` so table readers skip it.
+that produced it.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetrow.sources.register import record_snapshot
-from fleetrow.sources.small_files import path_exists, read_small_file, write_small_file
-
-HIGH_WATER_DIR = "_high_water"
+from fleetrow.sources.small_files import path_exists
 
 
 def write_snapshot(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
@@ -46,21 +42,6 @@ def write_snapshot(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()
     return path
 
 
-def write_high_water(spark: SparkSession, snapshot_path: str, value: int | None) -> None:
-    """Keep the snapshot's high-water version beside it.
-
-    ``max(version)`` of the data falls when the newest row is deleted, so the
-    mark is stored rather than recomputed.
-    """
-    write_small_file(spark, f"{snapshot_path}/{HIGH_WATER_DIR}/high_water.json",
-                     json.dumps({"high_water": value}) + "\n")
-
-
-def read_high_water(spark: SparkSession, snapshot_path: str) -> int | None:
-    text = read_small_file(spark, f"{snapshot_path}/{HIGH_WATER_DIR}/high_water.json")
-    return None if text is None else json.loads(text)["high_water"]
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")

@@ -70,7 +70,7 @@ def test_a_table_is_written_once(spark, clustered):
 def test_erasure_expires_older_snapshots(spark):
     root = data_root("sf0.01")
     versioning.stamp_versions(spark, root)
-    older = f"{latest_run(spark, 'stamp_versions')}/tenant_rows"
+    older = table_path(latest_run(spark, "stamp_versions"), "tenant_rows")
     clean = f"{work_root(spark)}/clean"
     spark.createDataFrame([(-1,), (None,)], "tenant_id long").write.parquet(clean)
     record_snapshot(spark, clean)
