@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetrow.llm.components import connected_components
 from fleetrow.llm.counts import COUNTS, collect_counts, count_rows
@@ -27,6 +27,7 @@ from fleetrow.runtime import new_run_dir
 _SKETCH_BITS = 20
 _DRAWS = 4
 _PARITY_WORDS = 16
+_STEPS = 4
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -123,16 +124,17 @@ def _whole_sets(width: int):
     return run
 
 
-def _may_be_similar(percent: int) -> F.Column:
-    """Sizes, places of the shared n-gram and parities of two sets still allow the similarity.
-
-    One set has n n-grams and this one at place ``at``, the other m and ``at_m``.
-    """
-    apart = " + ".join(f"bit_count(parities[{i}] ^ parities_m[{i}])" for i in range(_PARITY_WORDS))
+def _places_allow(percent: int) -> F.Column:
+    """Sizes n and m of two sets, and the places of the first n-gram they share, still allow the similarity."""
     return F.expr(f"""
         100 * least(m, n) >= {percent} * greatest(m, n)
-        and least(m - at_m, n - at) * {100 + percent} >= {percent} * (m + n)
-        and ({apart}) * {100 + percent} <= {100 - percent} * (m + n)""")
+        and least(m - at_m, n - at) * {100 + percent} >= {percent} * (m + n)""")
+
+
+def _parities_allow(percent: int) -> F.Column:
+    """Sizes and parities of two sets still allow the similarity."""
+    apart = " + ".join(f"bit_count(parities[{i}] ^ parities_m[{i}])" for i in range(_PARITY_WORDS))
+    return F.expr(f"({apart}) * {100 + percent} <= {100 - percent} * (m + n)")
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int, path: str) -> DataFrame:
@@ -174,22 +176,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     heads = grouped.groupBy("group").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1")
     members = store(grouped.join(heads, "group").where("id <> head").select("id", "head"), f"{folder}/members")
 
-    # Prefix n-grams that several sets have. Two sets of like size that alone share one meet below.
-    band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)) if percent < 100 else F.col("n")
-    entries = distinct.select("id", "n", F.posexplode("prefix").alias("at", "gram")).withColumn("band", band)
-    common = (entries.groupBy("gram").agg(F.count("*").alias("held"), F.min("band").alias("low"), F.max("band").alias("high"))
-              .where("held > 1").select("gram", F.expr("held = 2 and low = high").alias("settled")))
-    entries = store(entries.join(common, "gram"), f"{folder}/entries")
-    parities = distinct.select("id", "parities")
+    # Prefix n-grams that several sets of like size have. Similar sets are at most _STEPS steps of size apart.
+    step = math.log(100 / percent) / _STEPS * (1 + 1e-9) if percent < 100 else None
+    size = F.floor(F.log(F.col("n").cast("double")) / step) if step else F.col("n") * 2 * _STEPS
+    entries = distinct.select("id", "n", F.posexplode("prefix").alias("at", "gram")).withColumn("size", size)
+    common = entries.groupBy("gram").agg(F.count("*").alias("held"), (F.max("size") - F.min("size")).alias("apart")) \
+        .where(f"held > 2 or held = 2 and apart <= {_STEPS}").select("gram")
+    entries = store(entries.join(common, "gram").withColumn("band", F.expr(f"size div {_STEPS}")), f"{folder}/common")
+    by_gram = Window.partitionBy("gram")
+    # A gram has few sizes, so these windows stay small. Two sets of a band that alone share a gram meet below.
+    alike = (entries.groupBy("gram", "band", "size").agg(F.count("*").alias("held"))
+             .withColumn("near", F.sum("held").over(by_gram.orderBy("size").rangeBetween(-_STEPS, _STEPS)))
+             .withColumn("beside", F.sum("held").over(Window.partitionBy("gram", "band")))
+             .where("near > 1").select("gram", "size", F.expr("near = 2 and beside = 2").alias("settled")))
+    entries = store(entries.join(alike, ["gram", "size"]).drop("size"), f"{folder}/entries")
 
     # Every group is compared with leaders: one set for each n-gram and size class, drawn so that
-    # the same few sets lead all n-grams of a large class.
-    groups = entries.join(members, "id", "left_anti").join(parities, "id")
+    # the same few sets lead all n-grams of a large class. Most pairs come from many n-grams, so
+    # parities join them once, after that.
+    groups = entries.join(members, "id", "left_anti")
     leaders = groups.groupBy("gram", "band").agg(F.min(F.struct(
         F.xxhash64("id", F.expr(f"pmod(gram, {_DRAWS})")).alias("draw"), F.col("id").alias("b"), F.col("n").alias("m"),
-        F.col("at").alias("at_m"), F.col("parities").alias("parities_m"))).alias("leader"))
-    pairs = groups.join(leaders.select("gram", "band", "leader.*"), ["gram", "band"]).where("id <> b") \
-        .where(_may_be_similar(percent)).select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
+        F.col("at").alias("at_m"))).alias("leader"))
+    pairs = store(groups.join(leaders.select("gram", "band", "leader.*"), ["gram", "band"]).where("id <> b")
+                  .where(_places_allow(percent)).select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
+                  .distinct(), f"{folder}/led")
+    one = distinct.select(F.col("id").alias("a"), "n", "parities")
+    two = distinct.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("parities").alias("parities_m"))
+    pairs = pairs.join(one, "a").join(two, "b").where(_parities_allow(percent)).select("a", "b")
     links = _similar(docs, pairs.union(members), width, percent, f"{folder}/leaders")
 
     # Only what still shares an n-gram across classes is expanded and compared in full: all sets
@@ -199,12 +213,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     largest = (placed.groupBy("gram", "class").agg(F.count("*").alias("size")).groupBy("gram")
                .agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count("*").alias("classes"))
                .where("classes > 1").drop("classes"))
-    placed = placed.join(largest, "gram").join(parities, "id")
+    placed = placed.join(largest, "gram").join(distinct.select("id", "parities"), "id")
     minor = placed.where("class <> largest").select(
         "gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("at_m"),
         F.col("parities").alias("parities_m"), F.col("class").alias("other"))
     pairs = (placed.join(minor, "gram").where("class <> other and (class = largest or id > b)")
-             .where(_may_be_similar(percent)).select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")))
+             .where(_places_allow(percent) & _parities_allow(percent))
+             .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")))
     links = links.union(_similar(docs, pairs, width, percent, f"{folder}/rest"))
 
     classes = (distinct.select("key", "key2", "id").join(connected_components(links), "id", "left")
