@@ -11,9 +11,9 @@ since session keys are unique). SQL queries apply it with ``EXISTS``::
 
 Spark inlines the function and turns the ``EXISTS`` into a semi join. With
 the session given as a literal, the function's side holds at most one row
-and is broadcast, and the shard filter reaches the Parquet scan. For many
-sessions at once use ``fleetrow.operators.security.visible_row_counts``,
-which splits the OR into equi-joins instead of a nested-loop join.
+and is broadcast, and the shard filter reaches the Parquet scan. For many sessions
+at once join the function with ``LATERAL``, as ``secured_counts_sql`` does: it
+counts rows per tenant first, so that only equi-joins are left.
 
 Like every job here, this is a transformation, not a storage boundary.
 """
@@ -52,3 +52,16 @@ def secured_count_sql(table: str, shard_id: int, session_id: int,
         WHERE r.shard_id = {int(shard_id)} AND EXISTS (
           SELECT 1 FROM {function}(r.shard_id, CAST({int(session_id)} AS SMALLINT)) p
           WHERE p.read_all OR p.tenant_id = r.tenant_id)"""
+
+
+def secured_counts_sql(table: str, sessions: str, function: str = "session_rights") -> str:
+    """SQL counting, for every row of ``sessions``, the rows of ``table`` that it may read."""
+    return f"""
+        WITH held AS (SELECT shard_id, tenant_id, count(*) AS n FROM {table} GROUP BY shard_id, tenant_id),
+             shards AS (SELECT shard_id, sum(n) AS n FROM held GROUP BY shard_id)
+        SELECT s.shard_id, s.session_id,
+               coalesce(CASE WHEN p.read_all THEN shards.n ELSE held.n END, 0) AS visible_rows
+        FROM {sessions} s
+        JOIN LATERAL {function}(s.shard_id, s.session_id) p
+        LEFT JOIN held ON held.shard_id = s.shard_id AND held.tenant_id = p.tenant_id
+        LEFT JOIN shards ON shards.shard_id = s.shard_id"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,9 +53,30 @@ def read_widened(spark: SparkSession, paths: list[str], column: str = "c1") -> D
     return spark.read.schema(widened_schema(column)).parquet(*paths)
 
 
+def widen_as_written(spark: SparkSession, path: str, changed: Column, column: str = "c1",
+                     data_type: str = "bigint") -> DataFrame:
+    """Widen a column without rewriting the table: only ``changed`` rows go to files of the new type.
+
+    The old files stay as they are. One scan reads both kinds under the wider schema and
+    leaves out the old copies of the rows that have moved.
+    """
+    folder = new_run_dir(spark, "widen_column")
+    changed = F.coalesce(changed, F.lit(False))
+    old = spark.read.schema(declared_schema("tenant_rows")).parquet(path)
+    write_snapshot(m.widen_column(old.where(changed), column, data_type), f"{folder}/widened")
+    is_new = F.col("_metadata.file_path").contains(folder.rsplit("/", 1)[-1])
+    return read_widened(spark, [path, f"{folder}/widened"], column).where(is_new | ~changed)
+
+
 def schema_widen_column(spark: SparkSession, root: str) -> DataFrame:
-    """Widen c1 from int to bigint, keeping values and nulls."""
-    return m.widen_column(load(spark, root, "tenant_rows"), "c1", "bigint")
+    """Widen c1 from int to bigint, keeping values and nulls.
+
+    Rows of the latest day of changes are written anew as bigint; all others are read from
+    their int files.
+    """
+    path = table_path(root, "tenant_rows")
+    latest = spark.read.parquet(path).agg(F.date_trunc("day", F.max("updated_at"))).first()[0]
+    return widen_as_written(spark, path, F.col("updated_at") >= F.lit(latest))
 
 
 SCHEMA_WIDEN_COLUMN_SQL = """

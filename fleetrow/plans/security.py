@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrow.functions.columns import version_to_bytes
+from fleetrow.functions.sql_policies import register_session_rights, secured_counts_sql
 from fleetrow.operators import security as sec
 from fleetrow.operators.scans import global_scan
 from fleetrow.plans.common import load, snapshot
@@ -30,6 +31,17 @@ FROM sessions s
 """
 
 
+def secured_counts_by_function(spark: SparkSession, root: str) -> DataFrame:
+    """The same counts for SQL users: the rights come from a table function joined to every session."""
+    load(spark, root, "sessions").createOrReplaceTempView("counted_sessions")
+    load(spark, root, "tenant_rows").createOrReplaceTempView("counted_rows")
+    function = register_session_rights(spark, "counted_sessions", "counted_rights")
+    return spark.sql(secured_counts_sql("counted_rows", "counted_sessions", function))
+
+
+SECURED_COUNTS_BY_FUNCTION_SQL = SECURED_ROW_COUNT_SQL
+
+
 def default_session(sessions: DataFrame):
     """The lowest (shard_id, session_id) holding an ordinary tenant grant."""
     row = (sessions.where(F.col("tenant_id").isNotNull() & ~F.coalesce("read_all", F.lit(False)))

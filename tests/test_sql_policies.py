@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fleetrow.functions.sql_policies import register_session_rights, secured_count_sql
 from fleetrow.operators.security import visible_row_counts
+from fleetrow.plans.security import secured_counts_by_function
 from tests.support import data_root
 
 
@@ -32,3 +33,10 @@ def test_sql_function_is_inlined_with_pushed_filter(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(shard_id,0)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_function_joined_to_all_sessions_needs_no_nested_loop(spark):
+    df = secured_counts_by_function(spark, data_root("sf0.01"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
