@@ -2,28 +2,31 @@
 
 A rolling hash picks trigger positions: in every stretch of the least length that
 counts as a repeat, the smallest hash of a few bytes. Equal stretches have equal
-triggers, so the triggers cut the corpus into overlapping phrases such that every
-repeat lies inside phrases with the same trigger. Phrases whose trigger occurs in
-one document only are out; of the others, equal phrases become one entry of a
-dictionary, and only the suffixes of entries with a common trigger are compared.
-The phrases of one trigger are compared in one task, but those of very common
-triggers are too many for that: Spark groups their stretches over all tasks.
+triggers, so the triggers cut every text into overlapping phrases such that each
+stretch lies inside one phrase, and equal stretches inside phrases of one trigger.
+
+- Triggers that one document alone has are out, and with them most of the text.
+- The remaining phrases form a dictionary of different phrases, and each text is
+  parsed into entries of it. An entry is a repeat in all documents but its first.
+- Where a trigger has several entries, these may still share shorter parts. So the
+  suffixes of such entries, cut at the least length, are compared as well, once an
+  entry however often it occurs.
+
+Each step groups by hashes with partial counts and joins them back, so neither a very
+common trigger nor a very common phrase has to fit in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetrow.llm.stored import store
-from fleetrow.llm.textbytes import StretchHasher, documents, owners, signed, slices, text_bytes
-from fleetrow.runtime import new_run_dir
+from fleetrow.llm.stored import StoredTables
+from fleetrow.llm.textbytes import EXACT_SECOND, StretchHasher, documents, owners, signed, slices, text_bytes
 
-PHRASES_PER_GROUP = 10_000
 _TRIGGER_BYTES = 24
 
 
@@ -73,94 +76,48 @@ def _triggers(length: int):
     return run
 
 
-def _phrases(length: int):
-    """The phrases with one of the text's ``triggers``: where their stretches start and their bytes."""
+def _short(x: np.ndarray) -> pa.Array:
+    """The low half of 64-bit hashes, which tells apart what another hash does not."""
+    return pa.array(x.astype(np.uint32).view(np.int32))
+
+
+def _parse(length: int):
+    """The phrases with one of the text's ``triggers``: first start, number of starts, and hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = _Phrases(batch.column("text"), length)
-            trigger = signed(found.trigger)
-            hit = np.flatnonzero(np.isin(trigger, batch.column("triggers").flatten().to_numpy()))
-            data = found.data.tobytes()
+            hit = np.flatnonzero(np.isin(signed(found.trigger), batch.column("triggers").flatten().to_numpy()))
             first, last, doc = found.first[hit], found.last[hit], found.doc[hit]
+            whole = StretchHasher(found.data, EXACT_SECOND)(first, last + length)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(trigger[hit]), batch.column("doc_id").take(pa.array(doc)),
-                 pa.array(first - found.offsets[doc]),
-                 pa.array([data[a:b] for a, b in zip(first.tolist(), (last + length).tolist())], pa.binary())],
-                ["trigger", "doc_id", "first", "phrase"])
+                [*(batch.column(c).take(pa.array(doc)) for c in ("doc_id", "version")),
+                 pa.array((first - found.offsets[doc]).astype(np.int32)), pa.array((last - first + 1).astype(np.int32)),
+                 _short(found.trigger[hit]), pa.array(signed(whole))],
+                ["doc_id", "version", "first", "starts", "trigger", "phrase"])
     return run
 
 
-def _repeats(length: int):
-    """Starts of stretches that a smaller document has too; rows come by trigger and document."""
+def _suffixes(length: int):
+    """The suffixes of the listed phrases, cut at ``length``: where they start, and two hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trigger = doc = None
-        phrases: set[bytes] = set()   # of smaller documents with this trigger
-        known: set[bytes] = set()     # and the stretches in them
-        own: set[bytes] = set()       # phrases of the document at hand
-
-        def close() -> None:
-            for phrase in own - phrases:
-                phrases.add(phrase)
-                known.update(phrase[i:i + length] for i in range(len(phrase) - length + 1))
-            own.clear()
-
-        for batch in batches:
-            out = []
-            for key, doc_id, first, phrase in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != trigger:
-                    trigger, doc = key, doc_id
-                    phrases, known = set(), set()
-                    own.clear()
-                elif doc_id != doc:
-                    close()
-                    doc = doc_id
-                own.add(phrase)
-                if phrase in phrases:
-                    out.append((doc_id, first, first + len(phrase)))
-                elif known:
-                    starts = [i for i in range(len(phrase) - length + 1) if phrase[i:i + length] in known]
-                    out += [(doc_id, first + i, first + i + length) for i in starts]
-            doc_ids, start, end = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
-                ["doc_id", "start", "end"])
-    return run
-
-
-def _stretches(length: int):
-    """Every stretch of the phrases, as the halves of a 128-bit digest, and where it starts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "phrase"):
-            phrases = batch.column("phrase").to_pylist()
-            sizes = np.array([len(p) - length + 1 for p in phrases])
-            row = np.repeat(np.arange(len(phrases)), sizes)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            digests = np.frombuffer(b"".join(
-                blake2b(p[i:i + length], digest_size=16).digest()
-                for p, n in zip(phrases, sizes.tolist()) for i in range(n)), np.int64).reshape(-1, 2)
+        for batch in slices(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            phrases = batch.column("phrases")
+            doc = np.repeat(np.arange(batch.num_rows), np.asarray(phrases.value_lengths()))
+            first, starts = (phrases.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            row = np.repeat(np.arange(len(starts)), starts)
+            place = first[row] + np.arange(len(row)) - (np.cumsum(starts) - starts)[row]
+            doc = doc[row]
+            at = place + offsets[doc]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(batch.column("first").to_numpy()[row] + place),
-                 pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy())],
-                ["doc_id", "start", "left", "right"])
+                [*(batch.column(c).take(pa.array(doc)) for c in ("doc_id", "version")),
+                 pa.array(place.astype(np.int32)),
+                 pa.array(signed(StretchHasher(data, EXACT_SECOND)(at, at + length))),
+                 _short(StretchHasher(data)(at, at + length))],
+                ["doc_id", "version", "start", "left", "right"])
     return run
 
 
-def _common_repeats(phrases: DataFrame, length: int) -> DataFrame:
-    """What ``_repeats`` finds, for any number of phrases with one trigger."""
-    folder = new_run_dir(phrases.sparkSession, "passages")
-    lows = phrases.groupBy("phrase").agg(F.min("doc_id").alias("low"))
-    phrases = store(phrases.join(lows, "phrase"), f"{folder}/phrases")
-    whole = phrases.where("low < doc_id").select(
-        "doc_id", F.col("first").alias("start"), (F.col("first") + F.length("phrase")).alias("end"))
-    # Only the first document with a phrase can have stretches that are new beside repeated ones.
-    stretches = (phrases.where("low = doc_id").select("doc_id", "first", "phrase")
-                 .mapInArrow(_stretches(length), "doc_id long, start long, left long, right long"))
-    least = store(stretches.groupBy("left", "right").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-                  .where("least < most").drop("most"), f"{folder}/stretches")
-    return store(whole.union(stretches.join(least, ["left", "right"]).where("least < doc_id").select(
-        "doc_id", "start", (F.col("start") + length).alias("end"))), f"{folder}/repeats")
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column("text"))
@@ -191,30 +148,47 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``,
     the remaining bytes. Rows that repeat a ``doc_id`` lose what the smaller ids have, not
     what they share. Rows without ``doc_id`` are left out. ``length`` is over 24.
+
+    Strings are equal when 96 bits of hashes are.
     """
-    spark = docs.sparkSession
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    folder = new_run_dir(spark, "passages")
-    held = store(docs.mapInArrow(_triggers(length), "trigger long, doc_id long"), f"{folder}/triggers")
-    shared = store(held.groupBy("trigger").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                               (F.count("*") > PHRASES_PER_GROUP).alias("common"))
-                   .where("low < high").select("trigger", "common"), f"{folder}/shared")
-
-    def phrases(triggers: DataFrame) -> DataFrame:
-        # Each text takes its own shared triggers along, so one pass finds all phrases at any size.
-        own = store(held.join(triggers, "trigger").groupBy("doc_id").agg(F.collect_list("trigger").alias("triggers")),
-                    f"{new_run_dir(spark, 'passages')}/own")
-        return docs.join(own, "doc_id").mapInArrow(
-            _phrases(length), "trigger long, doc_id long, first long, phrase binary")
-
-    # The common triggers are few; stored by themselves, their size lets Spark join them without a shuffle.
-    common = store(shared.where("common"), f"{folder}/common")
-    common = store(phrases(common).drop("trigger"), f"{folder}/phrases")
-    found = (phrases(shared.where("not common")).repartition("trigger").sortWithinPartitions("trigger", "doc_id")
-             .mapInArrow(_repeats(length), "doc_id long, start long, end long")
-             .union(_common_repeats(common, length)))
-    spans = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    # The hash of the text tells apart rows that repeat an id.
+    docs = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long"), "text", F.hash("text").alias("version"))
+    tables = StoredTables(docs.sparkSession, "passages")
+
+    # Finding the triggers twice is cheaper than keeping them, which takes as much room as the texts.
+    triggers = docs.select("doc_id", "text").mapInArrow(_triggers(length), "trigger long, doc_id long")
+    shared = tables.store("shared", triggers.groupBy("trigger").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("trigger"))
+    own = tables.store("own", triggers.join(shared, "trigger").groupBy("doc_id").agg(
+        F.collect_list("trigger").alias("triggers")))
+    tables.drop("shared")
+
+    parse = tables.store("parse", docs.join(own, "doc_id").mapInArrow(_parse(length), """doc_id long, version int,
+        first int, starts int, trigger int, phrase long"""))
+    tables.drop("own")
+    entries = tables.store("entries", parse.groupBy("trigger", "phrase").agg(F.min("doc_id").alias("low")))
+    related = entries.groupBy("trigger").agg((F.min("low") < F.max("low")).alias("related")).where("related")
+    dictionary = tables.store("dictionary", entries.join(related, "trigger", "left"))
+    tables.drop("entries")
+    judged = tables.store("judged", parse.join(dictionary, ["trigger", "phrase"]).where("low < doc_id or related")
+                          .select("doc_id", "version", "first", "starts", (F.col("low") < F.col("doc_id")).alias("known")))
+    tables.drop("parse", "dictionary")
+
+    new = judged.where("not known").groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("first", "starts")).alias("phrases"))
+    suffixes = tables.store("suffixes", docs.join(new, ["doc_id", "version"]).mapInArrow(
+        _suffixes(length), "doc_id long, version int, start int, left long, right int"))
+    least = tables.store("least", suffixes.groupBy("left", "right").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most"))
+    found = suffixes.join(least, ["left", "right"]).where("least < doc_id").select(
+        "doc_id", "version", "start", (F.col("start") + length).alias("end"))
+    known = judged.where("known").select(
+        "doc_id", "version", F.col("first").alias("start"), (F.col("first") + F.col("starts") + (length - 1)).alias("end"))
+    spans = tables.store("spans", known.union(found).groupBy("doc_id", "version").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    tables.drop("judged", "suffixes", "least")
+    return docs.join(spans, ["doc_id", "version"], "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

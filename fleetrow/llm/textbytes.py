@@ -43,6 +43,7 @@ def _byte_values(seed: int, fold_case: bool) -> np.ndarray:
 
 
 EXACT = _byte_values(1, False)
+EXACT_SECOND = _byte_values(2, False)
 FOLDED = _byte_values(1, True)
 FOLDED_SECOND = _byte_values(2, True)
 

@@ -96,20 +96,7 @@ def test_near_duplicate_classes_equal_all_pairs(spark, docs, rows, empty, width,
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
-@pytest.mark.parametrize("limit", [10_000, 5])
-def test_repeated_passages_equal_a_dictionary_of_all_stretches(docs, rows, empty, limit, monkeypatch):
-    compare = repeated_passages._repeats
-
-    def bounded(length):
-        def run(batches):
-            batches = list(batches)
-            phrases = Counter(t for b in batches for t in b.column("trigger").to_pylist())
-            assert max(phrases.values(), default=0) <= limit
-            yield from compare(length)(iter(batches))
-        return run
-
-    monkeypatch.setattr(repeated_passages, "PHRASES_PER_GROUP", limit, raising=False)
-    monkeypatch.setattr(repeated_passages, "_repeats", bounded)
+def test_repeated_passages_equal_a_dictionary_of_all_stretches(docs, rows, empty):
     texts, seen = {i: (t or "").encode() for i, t, *_ in sorted(rows)}, {}
     for i, b in texts.items():
         for s in range(len(b) - 49):
@@ -125,6 +112,15 @@ def test_repeated_passages_equal_a_dictionary_of_all_stretches(docs, rows, empty
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_rows_that_repeat_an_id_lose_their_own_repeats(spark):
+    rng = random.Random(3)
+    first, other = sentence(rng, 20), sentence(rng, 20)
+    made = [(1, first), (2, other + first), (2, "so " + first), (2, "so " + first), (3, other)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(made, "doc_id long, text string"))
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found.collect()) == [
+        (1, first), (2, other), (2, "so "), (2, "so "), (3, "")]
+
+
 def test_packed_pieces_join_to_the_tokenizers_ids(docs, rows, empty):
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
