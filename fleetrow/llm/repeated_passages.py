@@ -12,13 +12,14 @@ stretch lies inside one phrase, and equal stretches inside phrases of one trigge
   suffixes of such entries, cut at the least length, are compared as well, once an
   entry however often it occurs.
 
-Each step groups by hashes with partial counts and joins them back, so neither a very
-common trigger nor a very common phrase has to fit in one task.
+Triggers and phrases are grouped with partial counts and joined back, however common they
+are. The suffixes of one trigger are dealt to as many tasks as the number of its entries asks for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetrow.llm.stored import StoredTables
 from fleetrow.llm.textbytes import EXACT_SECOND, StretchHasher, documents, owners, signed, slices, text_bytes
 
+ENTRIES_PER_PART = 10_000
 _TRIGGER_BYTES = 24
 
 
@@ -97,24 +99,62 @@ def _parse(length: int):
     return run
 
 
-def _suffixes(length: int):
-    """The suffixes of the listed phrases, cut at ``length``: where they start, and two hashes."""
+def _part(suffix: bytes, parts: int) -> int:
+    """Which of the ``parts`` of its trigger compares a suffix."""
+    return crc32(suffix) % parts if parts > 1 else 0
+
+
+def _entries(length: int):
+    """The bytes of the listed phrases, once for every part that compares some of their suffixes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = text_bytes(batch.column("text"))
-            phrases = batch.column("phrases")
-            doc = np.repeat(np.arange(batch.num_rows), np.asarray(phrases.value_lengths()))
-            first, starts = (phrases.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
-            row = np.repeat(np.arange(len(starts)), starts)
-            place = first[row] + np.arange(len(row)) - (np.cumsum(starts) - starts)[row]
-            doc = doc[row]
-            at = place + offsets[doc]
+            data, listed = data.tobytes(), batch.column("phrases")
+            doc = np.repeat(np.arange(batch.num_rows), np.asarray(listed.value_lengths()))
+            first, starts, trigger, parts = (listed.flatten().field(k) for k in range(4))
+            begin = first.to_numpy() + offsets[doc]
+            rows, part, phrases = [], [], []
+            for row, (at, n, k) in enumerate(zip(begin.tolist(), starts.to_pylist(), parts.to_pylist())):
+                phrase = data[at:at + n + length - 1]
+                for p in {_part(phrase[i:i + length], k) for i in range(n if k > 1 else 1)}:
+                    rows.append(row)
+                    part.append(p)
+                    phrases.append(phrase)
+            rows = np.array(rows, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(doc)) for c in ("doc_id", "version")),
-                 pa.array(place.astype(np.int32)),
-                 pa.array(signed(StretchHasher(data, EXACT_SECOND)(at, at + length))),
-                 _short(StretchHasher(data)(at, at + length))],
-                ["doc_id", "version", "start", "left", "right"])
+                [trigger.take(pa.array(rows)), pa.array(part, pa.int32()), parts.take(pa.array(rows)),
+                 *(batch.column(c).take(pa.array(doc[rows])) for c in ("doc_id", "version")),
+                 first.take(pa.array(rows)), pa.array(phrases, pa.binary())],
+                ["trigger", "part", "parts", "doc_id", "version", "first", "phrase"])
+    return run
+
+
+def _common_suffixes(length: int):
+    """Suffixes that an entry of a smaller document has too; rows come by trigger, part and document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = doc = None
+        known: set[bytes] = set()  # suffixes in smaller documents
+        own: set[bytes] = set()    # and in the document at hand
+        for batch in batches:
+            rows, start = [], []
+            columns = zip(*(c.to_pylist() for c in batch.columns))
+            for row, (trigger, part, parts, doc_id, _, first, phrase) in enumerate(columns):
+                if (trigger, part) != group:
+                    group, doc, known, own = (trigger, part), doc_id, set(), set()
+                elif doc_id != doc:
+                    known |= own
+                    doc, own = doc_id, set()
+                for i in range(len(phrase) - length + 1):
+                    suffix = phrase[i:i + length]
+                    if suffix in known:
+                        rows.append(row)
+                        start.append(first + i)
+                    elif _part(suffix, parts) == part:
+                        own.add(suffix)
+            rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(rows) for c in ("doc_id", "version")), pa.array(start, pa.int32())],
+                ["doc_id", "version", "start"])
     return run
 
 
@@ -149,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     the remaining bytes. Rows that repeat a ``doc_id`` lose what the smaller ids have, not
     what they share. Rows without ``doc_id`` are left out. ``length`` is over 24.
 
-    Strings are equal when 96 bits of hashes are.
+    Whole phrases are equal when 96 bits of hashes are; their suffixes are compared byte for byte.
     """
     # The hash of the text tells apart rows that repeat an id.
     docs = docs.where("doc_id is not null").select(
@@ -168,26 +208,31 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         first int, starts int, trigger int, phrase long"""))
     tables.drop("own")
     entries = tables.store("entries", parse.groupBy("trigger", "phrase").agg(F.min("doc_id").alias("low")))
-    related = entries.groupBy("trigger").agg((F.min("low") < F.max("low")).alias("related")).where("related")
-    dictionary = tables.store("dictionary", entries.join(related, "trigger", "left"))
+    related = entries.groupBy("trigger").agg(
+        F.min("low").alias("least"), F.max("low").alias("most"),
+        F.ceil(F.count("*") / ENTRIES_PER_PART).cast("int").alias("parts")).where("least < most")
+    dictionary = tables.store("dictionary", entries.join(related.select("trigger", "parts"), "trigger", "left"))
     tables.drop("entries")
-    judged = tables.store("judged", parse.join(dictionary, ["trigger", "phrase"]).where("low < doc_id or related")
-                          .select("doc_id", "version", "first", "starts", (F.col("low") < F.col("doc_id")).alias("known")))
+    # Only the first document with an entry can have suffixes that are new beside repeated ones.
+    judged = tables.store("judged", parse.join(dictionary, ["trigger", "phrase"])
+                          .where("low < doc_id or parts is not null").withColumn("known", F.expr("low < doc_id"))
+                          .select("doc_id", "version", "first", "starts", "known",
+                                  F.expr("if(known, null, trigger)").alias("trigger"), "parts"))
     tables.drop("parse", "dictionary")
 
     new = judged.where("not known").groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("first", "starts")).alias("phrases"))
-    suffixes = tables.store("suffixes", docs.join(new, ["doc_id", "version"]).mapInArrow(
-        _suffixes(length), "doc_id long, version int, start int, left long, right int"))
-    least = tables.store("least", suffixes.groupBy("left", "right").agg(
-        F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most"))
-    found = suffixes.join(least, ["left", "right"]).where("least < doc_id").select(
-        "doc_id", "version", "start", (F.col("start") + length).alias("end"))
+        F.collect_list(F.struct("first", "starts", "trigger", "parts")).alias("phrases"))
+    found = (docs.join(new, ["doc_id", "version"])
+             .mapInArrow(_entries(length), """trigger int, part int, parts int, doc_id long, version int,
+                 first int, phrase binary""")
+             .repartition("trigger", "part").sortWithinPartitions("trigger", "part", "doc_id")
+             .mapInArrow(_common_suffixes(length), "doc_id long, version int, start int")
+             .withColumn("end", F.col("start") + length))
     known = judged.where("known").select(
         "doc_id", "version", F.col("first").alias("start"), (F.col("first") + F.col("starts") + (length - 1)).alias("end"))
     spans = tables.store("spans", known.union(found).groupBy("doc_id", "version").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
-    tables.drop("judged", "suffixes", "least")
+    tables.drop("judged")
     return docs.join(spans, ["doc_id", "version"], "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -96,7 +96,9 @@ def test_near_duplicate_classes_equal_all_pairs(spark, docs, rows, empty, width,
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_equal_a_dictionary_of_all_stretches(docs, rows, empty):
+@pytest.mark.parametrize("entries", [10_000, 2])
+def test_repeated_passages_equal_a_dictionary_of_all_stretches(docs, rows, empty, entries, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "ENTRIES_PER_PART", entries)
     texts, seen = {i: (t or "").encode() for i, t, *_ in sorted(rows)}, {}
     for i, b in texts.items():
         for s in range(len(b) - 49):
