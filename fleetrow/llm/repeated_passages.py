@@ -29,7 +29,7 @@ from fleetrow.llm.stored import StoredTables
 from fleetrow.llm.textbytes import EXACT_SECOND, StretchHasher, documents, owners, signed, slices, text_bytes
 
 ENTRIES_PER_PART = 10_000
-_TRIGGER_BYTES = 24
+_TRIGGER_BYTES = 20
 
 
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -187,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Texts are taken as UTF-8 bytes, null as none; strings are judged on the texts as given.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``,
     the remaining bytes. Rows that repeat a ``doc_id`` lose what the smaller ids have, not
-    what they share. Rows without ``doc_id`` are left out. ``length`` is over 24.
+    what they share. Rows without ``doc_id`` are left out. ``length`` is over 20.
 
     Whole phrases are equal when 96 bits of hashes are; their suffixes are compared byte for byte.
     """
