@@ -174,7 +174,9 @@ def ordinary_documents(spark: SparkSession, root: str, tail: float = 0.002) -> D
     and at least the ``tail`` quantile of all trusted documents: gibberish lies above that
     range. A word repeated over and over can have an ordinary perplexity per byte, so the
     share of different word pairs must reach the trusted documents' ``tail`` quantile too.
-    Languages without trusted text keep all documents.
+    Languages without trusted text keep all documents. The quantiles are exact, over values
+    rounded to a thousandth (of the logarithm of the perplexity) and a ten-thousandth (of the
+    variety), which bounds how many different ones there are.
     """
     docs = documents(spark, root).where("doc_id is not null")
     good = (spark.read.parquet(f"{root}/labels.parquet").where("quality = 1").select("doc_id").distinct()
@@ -185,15 +187,17 @@ def ordinary_documents(spark: SparkSession, root: str, tail: float = 0.002) -> D
     (docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
      .mapInArrow(_variety, f"doc_id {kind}, lang string, variety double")
      .groupBy("doc_id").agg(F.min("lang").alias("lang"), F.min("variety").alias("variety"))
-     .join(scores, "doc_id").join(good, "doc_id", "left").write.parquet(f"{run}/scores"))
+     .join(scores, "doc_id").join(good, "doc_id", "left")
+     .withColumn("level", F.round(F.log("perplexity"), 3)).withColumn("variety", F.round("variety", 4))
+     .write.parquet(f"{run}/scores"))
     scores = spark.read.parquet(f"{run}/scores")
     (scores.where("unseen is not null").groupBy("lang").agg(
-        F.percentile_approx("perplexity", tail, 10_000).alias("least"),
-        F.percentile_approx("variety", tail, 10_000).alias("least_variety"),
-        F.percentile_approx(F.when(F.col("unseen"), F.col("perplexity")), 1 - tail, 10_000).alias("most"))
+        F.percentile("level", F.lit(tail)).alias("least"),
+        F.percentile("variety", F.lit(tail)).alias("least_variety"),
+        F.percentile(F.when(F.col("unseen"), F.col("level")), F.lit(1 - tail)).alias("most"))
      .write.parquet(f"{run}/usual"))
     # Written first, so that Spark knows its size when it chooses the join.
     return (scores.join(spark.read.parquet(f"{run}/usual"), "lang", "left").where(
-        "perplexity is not null and perplexity >= coalesce(least, 0) and (most is null or perplexity <= most) "
+        "level is not null and (least is null or level >= least) and (most is null or level <= most) "
         "and variety >= coalesce(least_variety, 0)")
         .select("doc_id", "lang", "perplexity"))

@@ -280,3 +280,9 @@ def test_texts_of_one_repeated_word_are_not_ordinary(spark):
     repeated = [r.doc_id in kept for r in rows if r.quality == 0 and repeats(r.text)]
     good = [r.doc_id in kept for r in rows if r.quality == 1]
     assert len(repeated) > 100 and np.mean(repeated) < 0.05 and np.mean(good) > 0.98
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # other tasks, same documents
+    try:
+        assert kept == {r.doc_id for r in perplexity.ordinary_documents(spark, data_root()).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
